@@ -63,15 +63,15 @@ def unescape_string(raw_inner: Column) -> Column:
 
 
 def escape_measurement(name: Column) -> Column:
-    return F.regexp_replace(name, r"([, ])", r"\\\\$1")
+    return F.regexp_replace(name, r"([, ])", r"\\$1")
 
 
 def escape_name(name: Column) -> Column:
-    return F.regexp_replace(name, r"([, =])", r"\\\\$1")
+    return F.regexp_replace(name, r"([, =])", r"\\$1")
 
 
 def escape_string(value: Column) -> Column:
-    return F.regexp_replace(value, r'(["\\])', r"\\\\$1")
+    return F.regexp_replace(value, r'(["\\])', r"\\$1")
 
 
 def series_key(measurement: Column, tags: Column) -> Column:
