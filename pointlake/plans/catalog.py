@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointlake.operators import catalog as C
 from pointlake.operators import routing as R
 from pointlake.operators import store as S
+from pointlake.plans.store import STORE_ROWS_SQL
 from pointlake.sources import (
     read_buckets,
     read_messages,
@@ -69,3 +70,61 @@ def subscription_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription resolved to catalog ids and retention."""
     subs, buckets, orgs = _tables(spark, data_dir, "subscriptions", "buckets", "organizations")
     return R.subscription_targets(subs, buckets, orgs)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the raw tables (DuckDB dialect), with
+# no shared code: the tests run them against the Spark queries above.
+
+_CATALOG_TARGETS_SQL = """
+SELECT b.bucket_id, b.name AS bucket, b.org_id, o.name AS org, b.retention_seconds
+FROM buckets b LEFT JOIN organizations o ON o.org_id = b.org_id
+"""
+BUCKET_MEASUREMENTS_SQL = f"""
+SELECT t.bucket_id, t.bucket, t.org_id, t.org, t.retention_seconds,
+       coalesce(list_sort(list(DISTINCT s.measurement) FILTER (WHERE s.measurement IS NOT NULL)), []) AS measurements,
+       CAST(count(DISTINCT s.measurement) AS INTEGER) AS n_measurements
+FROM ({_CATALOG_TARGETS_SQL}) t
+LEFT JOIN stored_points s ON s.org = t.org AND s.bucket = t.bucket
+GROUP BY t.bucket_id, t.bucket, t.org_id, t.org, t.retention_seconds
+"""
+UNCATALOGED_STORE_BUCKETS_SQL = f"""
+SELECT org, bucket, count(*) AS n_rows, count(DISTINCT series_key) AS n_series,
+       min(time_ns) AS first_ns, max(time_ns) AS last_ns
+FROM ({STORE_ROWS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({_CATALOG_TARGETS_SQL}) t WHERE t.org = r.org AND t.bucket = r.bucket)
+GROUP BY org, bucket
+"""
+EXPIRED_BY_RETENTION_SQL = f"""
+SELECT t.org, t.bucket, t.retention_seconds, count(*) AS n_rows,
+       count(*) FILTER (WHERE s.time_ns < 1751328000000000000 - t.retention_seconds * 1000000000) AS n_expired
+FROM ({_CATALOG_TARGETS_SQL}) t JOIN stored_points s ON s.org = t.org AND s.bucket = t.bucket
+WHERE t.retention_seconds > 0
+GROUP BY t.org, t.bucket, t.retention_seconds
+"""
+SUBSCRIPTION_TARGETS_SQL = """
+SELECT s.sub_id, o.org_id, b.bucket_id, b.retention_seconds, s.enabled
+FROM subscriptions s
+LEFT JOIN organizations o ON o.name = s.org
+LEFT JOIN buckets b ON b.org_id = o.org_id AND b.name = s.bucket
+"""
+# A filter is valid when it is not empty, '+' only ever fills a whole level
+# and '#' only fills the whole last level.
+_FILTER_VALID_SQL = """(
+  topic_filter <> ''
+  AND len(list_filter(string_split(topic_filter, '/'), lambda x: x LIKE '%+%' AND x <> '+')) = 0
+  AND len(list_filter(string_split(topic_filter, '/')[1:len(string_split(topic_filter, '/')) - 1],
+                      lambda x: x LIKE '%#%')) = 0
+  AND (string_split(topic_filter, '/')[-1] NOT LIKE '%#%' OR string_split(topic_filter, '/')[-1] = '#')
+)"""
+SUBSCRIPTION_PROBLEMS_SQL = f"""
+SELECT s.sub_id, s.topic_filter,
+       CASE WHEN NOT {_FILTER_VALID_SQL} THEN 'invalid_filter'
+            WHEN o.org_id IS NULL THEN 'unknown_org'
+            WHEN b.bucket_id IS NULL THEN 'unknown_bucket'
+            WHEN NOT s.enabled THEN 'disabled' END AS problem
+FROM subscriptions s
+LEFT JOIN organizations o ON o.name = s.org
+LEFT JOIN buckets b ON b.org_id = o.org_id AND b.name = s.bucket
+WHERE problem IS NOT NULL
+"""

@@ -194,3 +194,70 @@ def untimed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated arrival-lag percentiles per topic."""
     return T.approx_lag_quantiles(_point_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the raw log (DuckDB dialect), for the
+# queries that need no payload parsing; the tests run them against the Spark
+# queries above.
+
+_DISTINCT_MESSAGES_SQL = """
+SELECT * FROM mqtt_messages QUALIFY row_number() OVER (PARTITION BY msg_id) = 1
+"""
+LANDED_LOG_SQL = "SELECT msg_id, topic, payload, received_at, qos, retain, dup FROM mqtt_messages"
+DISTINCT_MESSAGES_SQL = f"""
+SELECT msg_id, topic, payload, received_at, qos, retain, dup FROM ({_DISTINCT_MESSAGES_SQL}) m
+"""
+RECEIPTS_SQL = f"SELECT msg_id, received_at, topic FROM ({_DISTINCT_MESSAGES_SQL}) m"
+PAYLOAD_SIZES_BY_TOPIC_SQL = f"""
+SELECT topic, count(*) AS n_messages, sum(octet_length(payload)) AS total_bytes,
+       min(octet_length(payload)) AS min_bytes, max(octet_length(payload)) AS max_bytes,
+       sum(octet_length(payload)) / count(*) AS mean_bytes
+FROM ({_DISTINCT_MESSAGES_SQL}) m GROUP BY topic
+"""
+BUSIEST_TOPICS_SQL = f"""
+SELECT topic, n_messages, CAST(rank AS INTEGER) AS rank
+FROM (SELECT topic, count(*) AS n_messages, rank() OVER (ORDER BY count(*) DESC) AS rank
+      FROM ({_DISTINCT_MESSAGES_SQL}) m GROUP BY topic)
+WHERE rank <= 10
+"""
+ARRIVALS_PER_MINUTE_SQL = f"""
+SELECT make_timestamp(epoch_us(received_at) // 60000000 * 60000000) AS minute, count(*) AS n_messages,
+       sum(octet_length(payload)) AS n_bytes, count(DISTINCT topic) AS n_topics,
+       count(*) FILTER (WHERE dup) AS n_redelivered
+FROM ({_DISTINCT_MESSAGES_SQL}) m GROUP BY ALL
+"""
+TOPIC_PREFIX_COUNTS_SQL = f"""
+WITH levels AS (
+  SELECT string_split(topic, '/') AS lv FROM ({_DISTINCT_MESSAGES_SQL}) m
+), credited AS (
+  SELECT lv, unnest(generate_series(1, len(lv))) AS depth FROM levels
+)
+SELECT array_to_string(lv[1:depth], '/') AS prefix, CAST(depth AS INTEGER) AS depth, count(*) AS n_messages
+FROM credited GROUP BY ALL
+"""
+REPEATED_DELIVERIES_SQL = f"""
+SELECT min(msg_id) AS first_msg_id, topic, count(*) AS n_copies, list(msg_id ORDER BY msg_id) AS msg_ids,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       count(*) FILTER (WHERE dup) AS n_dup_flag
+FROM ({_DISTINCT_MESSAGES_SQL}) m GROUP BY topic, payload HAVING count(*) >= 2
+"""
+TOPIC_SESSIONS_SQL = f"""
+WITH ordered AS (
+  SELECT topic, received_at, msg_id,
+         CASE WHEN lag(received_at) OVER w IS NULL
+                   OR received_at - lag(received_at) OVER w > INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM ({_DISTINCT_MESSAGES_SQL}) m
+  WINDOW w AS (PARTITION BY topic ORDER BY received_at, msg_id)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY topic ORDER BY received_at, msg_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered
+)
+SELECT topic, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS n_messages
+FROM numbered GROUP BY topic, session
+"""
+DISTINCT_TOPICS_PER_DAY_SQL = f"""
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_messages,
+       count(DISTINCT topic) AS n_topics_est
+FROM ({_DISTINCT_MESSAGES_SQL}) m GROUP BY ALL
+"""

@@ -143,3 +143,132 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     path = sinks.new_table_dir(spark, "export")
     lines.select("org", "bucket", "line").write.partitionBy("org", "bucket").text(path)
     return lines
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the raw tables (DuckDB dialect), with
+# no shared code: the tests run them against the Spark queries above.
+
+# Escaping used in series keys: comma and space in measurements, and also '='
+# in tag keys and values, are preceded by a backslash.
+_ESCAPED_MEASUREMENT_SQL = r"regexp_replace(measurement, '([, ])', '\\\1', 'g')"
+_SERIES_KEY_SQL = (
+    _ESCAPED_MEASUREMENT_SQL
+    + r" || coalesce(array_to_string(list_transform(list_sort(tags), lambda t: ',' ||"
+    + r" regexp_replace(t.key, '([, =])', '\\\1', 'g') || '=' ||"
+    + r" regexp_replace(t.value, '([, =])', '\\\1', 'g')), ''), '')"
+)
+_NS_PER_DAY = "86400000000000"
+_DAY_SQL = (
+    f"(DATE '1970-01-01' + CAST((time_ns - (((time_ns % {_NS_PER_DAY}) + {_NS_PER_DAY}) % {_NS_PER_DAY}))"
+    f" // {_NS_PER_DAY} AS INTEGER))"
+)
+STORE_ROWS_SQL = f"""
+SELECT write_seq, org, bucket, measurement, {_SERIES_KEY_SQL} AS series_key, time_ns,
+       {_DAY_SQL} AS day, field, value_type, value_double, value_long, value_ulong,
+       value_bool, value_string, written_at
+FROM stored_points
+"""
+CURRENT_POINTS_SQL = f"""
+SELECT org, bucket, measurement, series_key, time_ns, field, value_type, value_double,
+       value_long, value_ulong, value_bool, value_string, written_at, write_seq
+FROM ({STORE_ROWS_SQL}) r
+QUALIFY row_number() OVER (PARTITION BY org, bucket, series_key, time_ns, field
+                           ORDER BY written_at DESC, write_seq DESC) = 1
+"""
+BUCKETS_WITH_DATA_SQL = "SELECT DISTINCT bucket, org FROM stored_points"
+TELEMETRY_MEASUREMENTS_SQL = """
+SELECT DISTINCT measurement AS _value FROM stored_points
+WHERE org = 'orion-metals' AND bucket = 'telemetry'
+"""
+TELEMETRY_MEASUREMENTS_TWICE_SQL = f"""
+SELECT _value FROM ({TELEMETRY_MEASUREMENTS_SQL}) a
+UNION ALL SELECT _value FROM ({TELEMETRY_MEASUREMENTS_SQL}) b
+"""
+TAG_KEYS_SQL = """
+SELECT DISTINCT org, bucket, t.key AS tag_key
+FROM (SELECT org, bucket, unnest(tags) AS t FROM stored_points)
+"""
+DEVICE_TAG_VALUES_SQL = """
+SELECT DISTINCT org, bucket, t.value AS tag_value
+FROM (SELECT org, bucket, unnest(tags) AS t FROM stored_points)
+WHERE t.key = 'device' AND t.value IS NOT NULL
+"""
+FIELD_KEYS_SQL = """
+SELECT org, bucket, measurement, field, value_type, count(*) AS n_rows
+FROM stored_points GROUP BY ALL
+"""
+SERIES_LIST_SQL = f"""
+SELECT org, bucket, series_key, min(measurement) AS measurement, min(time_ns) AS first_ns,
+       max(time_ns) AS last_ns, count(*) AS n_rows, count(DISTINCT field) AS n_fields
+FROM ({STORE_ROWS_SQL}) r GROUP BY org, bucket, series_key
+"""
+SERIES_PER_MEASUREMENT_SQL = f"""
+SELECT org, bucket, measurement, count(DISTINCT series_key) AS n_series, count(*) AS n_rows
+FROM ({STORE_ROWS_SQL}) r GROUP BY ALL
+"""
+MEASUREMENT_TIME_BOUNDS_SQL = """
+SELECT org, bucket, measurement, min(time_ns) AS first_ns, max(time_ns) AS last_ns,
+       min(written_at) AS first_written, max(written_at) AS last_written, count(*) AS n_rows
+FROM stored_points GROUP BY ALL
+"""
+DAILY_BUCKET_USAGE_SQL = f"""
+SELECT org, bucket, day, count(*) AS n_rows, count(DISTINCT series_key) AS n_series,
+       count(DISTINCT measurement) AS n_measurements,
+       count(*) - count(DISTINCT (series_key, time_ns, field)) AS n_rewrites
+FROM ({STORE_ROWS_SQL}) r GROUP BY ALL
+"""
+MIXED_TYPE_FIELDS_SQL = """
+WITH per_type AS (
+  SELECT org, bucket, measurement, field, value_type, count(*) AS n
+  FROM stored_points GROUP BY ALL
+)
+SELECT org, bucket, measurement, field, list_sort(list(value_type)) AS value_types,
+       sum(n) AS n_rows, sum(n) - max(n) AS n_minority
+FROM per_type GROUP BY ALL HAVING count(*) >= 2
+"""
+LAST_VALUE_PER_SERIES_FIELD_SQL = f"""
+SELECT org, bucket, series_key, field, time_ns, measurement, value_type, value_double,
+       value_long, value_ulong, value_bool, value_string
+FROM ({CURRENT_POINTS_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY org, bucket, series_key, field ORDER BY time_ns DESC) = 1
+"""
+_NS_PER_HOUR = "3600000000000"
+HOURLY_NUMERIC_ROLLUP_SQL = f"""
+SELECT org, bucket, series_key, field,
+       make_timestamp((time_ns - (((time_ns % {_NS_PER_HOUR}) + {_NS_PER_HOUR}) % {_NS_PER_HOUR})) // 1000) AS hour,
+       count(*) AS n, avg(v) AS mean, min(v) AS min_value, max(v) AS max_value
+FROM (SELECT *, CASE value_type WHEN 'float' THEN value_double ELSE CAST(value_long AS DOUBLE) END AS v
+      FROM ({CURRENT_POINTS_SQL}) c WHERE value_type IN ('float', 'integer'))
+GROUP BY ALL
+"""
+SILENT_PERIODS_SQL = f"""
+SELECT org, bucket, series_key, field, prev AS gap_start_ns, time_ns AS gap_end_ns, time_ns - prev AS gap_ns
+FROM (SELECT *, lag(time_ns) OVER (PARTITION BY org, bucket, series_key, field ORDER BY time_ns) AS prev
+      FROM ({CURRENT_POINTS_SQL}) c)
+WHERE time_ns - prev > 21600000000000
+"""
+DAILY_COUNTER_INCREASE_SQL = f"""
+WITH c AS (
+  SELECT org, bucket, series_key, field, time_ns,
+         CASE value_type WHEN 'unsigned' THEN CAST(value_ulong AS HUGEINT)
+              ELSE CAST(value_long AS HUGEINT) END AS v
+  FROM ({CURRENT_POINTS_SQL}) p WHERE value_type IN ('unsigned', 'integer')
+), pairs AS (
+  SELECT *, lag(v) OVER (PARTITION BY org, bucket, series_key, field ORDER BY time_ns) AS prev FROM c
+)
+SELECT org, bucket, series_key, field, {_DAY_SQL} AS day,
+       CAST(sum(CASE WHEN v >= prev THEN v - prev ELSE v END) AS DECIMAL(38, 0)) AS increase,
+       count(*) FILTER (WHERE v < prev) AS n_resets
+FROM pairs WHERE prev IS NOT NULL GROUP BY ALL
+"""
+FLOAT_OUTLIERS_SQL = f"""
+WITH f AS (
+  SELECT org, bucket, series_key, field, time_ns, value_double,
+         avg(value_double) OVER w AS mean, stddev_pop(value_double) OVER w AS sd, count(*) OVER w AS n
+  FROM ({CURRENT_POINTS_SQL}) c WHERE value_type = 'float'
+  WINDOW w AS (PARTITION BY org, bucket, series_key, field)
+)
+SELECT org, bucket, series_key, field, time_ns, value_double, (value_double - mean) / sd AS z
+FROM f WHERE n >= 10 AND sd > 0 AND abs((value_double - mean) / sd) > 3
+"""
