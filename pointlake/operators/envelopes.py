@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointlake.operators.messages import analyze_messages, dedupe_messages
+from pointlake.operators.messages import analyze_messages, dedupe_messages, spread_by_message
 
 REASONS = [
     "invalid_utf8",
@@ -32,7 +32,7 @@ def validated(messages: DataFrame, columns: list[str]) -> DataFrame:
     per message.
     """
     wanted = list(dict.fromkeys(["msg_id", *columns, "payload"]))
-    return analyze_messages(dedupe_messages(messages.select(*wanted)))
+    return analyze_messages(dedupe_messages(spread_by_message(messages.select(*wanted))))
 
 
 def analyzed_rows(messages: DataFrame, columns: list[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def analyzed_rows(messages: DataFrame, columns: list[str]) -> DataFrame:
     instead of its payload.
     """
     wanted = list(dict.fromkeys(["msg_id", *columns, "payload"]))
-    return analyze_messages(messages.select(*wanted))
+    return analyze_messages(spread_by_message(messages.select(*wanted)))
 
 
 def _kept(col: str = "envs"):

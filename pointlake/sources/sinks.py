@@ -39,14 +39,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 
 def spread(df: DataFrame, partition_cols: list[str], files_per_partition: int | None, salt_col: str) -> DataFrame:
-    """Optionally cluster rows by output partition before a partitioned write.
-
-    Rows of one table partition are hashed into ``files_per_partition``
-    groups by ``salt_col``, so each output partition gets about that many
-    files and a hot measurement is still written by several tasks.
+    """Cluster rows by output partition before a partitioned write.
+
+    By default this is a rebalance on the partition columns: adaptive
+    execution sends each table partition to one task, so it gets one file,
+    merges small ones into shared tasks, and splits a skewed partition (a
+    hot measurement on one day) over several tasks. With
+    ``files_per_partition`` the rows of one table partition are instead
+    hashed by ``salt_col`` into that many groups, a fixed fan-out.
     """
     if not files_per_partition:
-        return df
+        return df.hint("rebalance", *partition_cols)
     salt = F.pmod(F.xxhash64(salt_col), F.lit(int(files_per_partition)))
     return df.repartition(*[F.col(c) for c in partition_cols], salt)
 
@@ -77,7 +80,8 @@ def with_received_day(rejects: DataFrame) -> DataFrame:
 
 def append_rejects(rejects: DataFrame, path: str) -> None:
     """Append dead-letter rows, partitioned by UTC receipt day."""
-    write_table(with_received_day(rejects), path, mode="append", partition_by=REJECT_PARTITIONS)
+    rows = spread(with_received_day(rejects), REJECT_PARTITIONS, None, "msg_id")
+    write_table(rows, path, mode="append", partition_by=REJECT_PARTITIONS)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -98,7 +102,7 @@ def replace_partitions(spark: SparkSession, content: DataFrame, path: str, parti
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        staged.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

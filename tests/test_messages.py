@@ -102,7 +102,7 @@ def test_parse_points(spark, world):
 def _point_rows(world, pattern="#", org="orion-metals", bucket="telemetry"):
     out = []
     for msg, e, i, p in _point_lines(world):
-        if not brute.topic_matches(msg["topic"], pattern):
+        if pattern is not None and not brute.topic_matches(msg["topic"], pattern):
             continue
         t = p.time_ns if p.time_ns is not None else msg["received_at"] * 1000
         for k, (vt, v) in p.fields.items():
