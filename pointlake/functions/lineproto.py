@@ -287,6 +287,6 @@ def render_value(value_type: Column, d: Column, l: Column, u: Column, b: Column,
         F.when(value_type == "float", d.cast("string"))
         .when(value_type == "integer", F.concat(l.cast("string"), F.lit("i")))
         .when(value_type == "unsigned", F.concat(u.cast("string"), F.lit("u")))
-        .when(value_type == "boolean", F.when(b, "true").otherwise("false"))
+        .when(value_type == "boolean", F.when(b, "true").when(~b, "false"))
         .when(value_type == "string", F.concat(F.lit('"'), escape_string(s), F.lit('"')))
     )

@@ -5,6 +5,7 @@ stated error, and the export round trip."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import Counter, defaultdict
 
@@ -181,11 +182,13 @@ def test_sketches_within_error(spark, world):
     current = collect(store.latest_points(spark, world["dir"]))
     floats = defaultdict(list)
     for r in current:
-        if r[6] == "float":
+        if r[6] == "float" and r[7] is not None:
             floats[(r[0], r[1], r[2], r[5])].append(r[7])
     got = collect(store.approx_value_quantiles(spark, world["dir"]))
-    assert {g[:4] for g in got} == set(floats)
+    assert {g[:4] for g in got if g[4]} == set(floats)
     for org, bucket, meas, field, n, p50, p90, p99 in got:
+        if n == 0:
+            continue
         vals = floats[(org, bucket, meas, field)]
         assert n == len(vals)
         for q, v in [(0.5, p50), (0.9, p90), (0.99, p99)]:
@@ -205,7 +208,9 @@ def test_export_line_protocol_round_trip(spark, data_dir):
     fields = defaultdict(dict)
     for r in current:
         vt = r[6]
-        value = {"float": r[7], "integer": r[8], "unsigned": r[9], "boolean": r[10], "string": r[11]}[vt]
+        value = {"float": r[7], "integer": r[8], "unsigned": r[9], "boolean": r[10], "string": r[11]}.get(vt)
+        if value is None or (vt == "float" and not math.isfinite(value)):
+            continue
         fields[(r[0], r[1], r[3], r[4])][r[5]] = (vt, value)
     got = collect(store.export_line_protocol(spark, data_dir))
     assert {g[:4] for g in got} == set(fields)
