@@ -103,11 +103,25 @@ def _typed_field(raw_key: Column, raw_value: Column) -> Column:
     )
 
 
-def _field_value(f: Column) -> Column:
-    long_v = F.when(f["is_int"], f["body"].try_cast("bigint"))
+def _field_casts(f: Column) -> Column:
+    """Typed candidates of one field value, each cast computed once."""
     wide = F.when(f["is_uint"], f["body"].try_cast("decimal(38,0)"))
-    ulong_v = F.when(wide < F.lit(str(ULONG_LIMIT)).cast("decimal(38,0)"), wide.cast("decimal(20,0)"))
-    double_v = F.when(f["is_float"], f["raw"].try_cast("double"))
+    return F.struct(
+        f["field"].alias("field"),
+        f["raw"].alias("raw"),
+        f["is_string"].alias("is_string"),
+        f["is_int"].alias("is_int"),
+        f["is_uint"].alias("is_uint"),
+        f["is_bool"].alias("is_bool"),
+        f["is_float"].alias("is_float"),
+        F.when(f["is_int"], f["body"].try_cast("bigint")).alias("long_v"),
+        F.when(wide < F.lit(str(ULONG_LIMIT)).cast("decimal(38,0)"), wide.cast("decimal(20,0)")).alias("ulong_v"),
+        F.when(f["is_float"], f["raw"].try_cast("double")).alias("double_v"),
+    )
+
+
+def _field_value(f: Column) -> Column:
+    double_v = f["double_v"]
     finite = double_v.isNotNull() & ~F.isnan(double_v) & (F.abs(double_v) != F.lit(float("inf")))
     string_v = F.when(f["is_string"], unescape_string(f["raw"].substr(F.lit(2), F.length(f["raw"]) - 2)))
     value_type = (
@@ -119,8 +133,8 @@ def _field_value(f: Column) -> Column:
     )
     valid = (
         F.when(f["is_string"], F.lit(True))
-        .when(f["is_int"], long_v.isNotNull())
-        .when(f["is_uint"], ulong_v.isNotNull())
+        .when(f["is_int"], f["long_v"].isNotNull())
+        .when(f["is_uint"], f["ulong_v"].isNotNull())
         .when(f["is_bool"], F.lit(True))
         .when(f["is_float"], finite)
         .otherwise(F.lit(False))
@@ -130,8 +144,8 @@ def _field_value(f: Column) -> Column:
         valid.alias("valid"),
         value_type.alias("value_type"),
         F.when(value_type == "float", double_v).alias("value_double"),
-        F.when(value_type == "integer", long_v).alias("value_long"),
-        F.when(value_type == "unsigned", ulong_v).alias("value_ulong"),
+        F.when(value_type == "integer", f["long_v"]).alias("value_long"),
+        F.when(value_type == "unsigned", f["ulong_v"]).alias("value_ulong"),
         F.when(value_type == "boolean", f["raw"].isin(TRUE_WORDS)).alias("value_bool"),
         string_v.alias("value_string"),
     )
@@ -227,7 +241,7 @@ def parse_lines(lines: Column) -> Column:
             s["time_ns"].alias("time_ns"),
             s["measurement"].alias("measurement"),
             s["tags"].alias("tags"),
-            F.transform(s["raw_fields"], _field_value).alias("fields"),
+            F.transform(F.transform(s["raw_fields"], _field_casts), _field_value).alias("fields"),
         ),
     )
     s6 = F.transform(
@@ -247,6 +261,7 @@ def parse_lines(lines: Column) -> Column:
             ).alias("is_point"),
         ),
     )
+    s6 = F.transform(s6, lambda s: s.withField("last_fields", F.when(s["is_point"], _last_per_key(s["fields"]))))
     return F.transform(
         s6,
         lambda s: F.struct(
@@ -254,12 +269,12 @@ def parse_lines(lines: Column) -> Column:
             F.when(s["skip"], "skipped").when(s["is_point"], "point").otherwise("bad").alias("status"),
             F.when(s["is_point"], s["measurement"]).alias("measurement"),
             F.when(s["is_point"], series_key(s["measurement"], s["tags"])).alias("series_key"),
-            F.when(s["is_point"], F.size(_last_per_key(s["fields"]))).alias("n_fields"),
+            F.when(s["is_point"], F.size(s["last_fields"])).alias("n_fields"),
             F.when(s["is_point"], s["time_ns"]).alias("time_ns"),
             F.when(
                 s["is_point"],
                 F.transform(
-                    _last_per_key(s["fields"]),
+                    s["last_fields"],
                     lambda f: F.struct(
                         f["field"].alias("field"),
                         f["value_type"].alias("value_type"),

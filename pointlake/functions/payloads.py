@@ -92,13 +92,16 @@ def envelopes(elements: Column) -> Column:
     failed check (``not_object``, ``bad_mode``, ``bad_data``,
     ``non_string_line``, ``bad_line``) or null.
     """
-    e1 = F.transform(
+    # The element's schema is computed once, in its own stage, because the
+    # kind tests read it several times and lambdas get no common
+    # subexpression elimination.
+    e0 = F.transform(
         elements,
-        lambda e, i: F.struct(
-            i.alias("env_idx"),
-            e.alias("v"),
-            variant_kind(F.schema_of_variant(e)).alias("kind"),
-        ),
+        lambda e, i: F.struct(i.alias("env_idx"), e.alias("v"), F.schema_of_variant(e).alias("schema")),
+    )
+    e1 = F.transform(
+        e0,
+        lambda s: F.struct(s["env_idx"].alias("env_idx"), s["v"].alias("v"), variant_kind(s["schema"]).alias("kind")),
     )
     e2 = F.transform(
         e1,

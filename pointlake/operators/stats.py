@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointlake.functions.timeutil import floor_div
-from pointlake.operators.common import broadcast_if_small
 
 DEFAULT_BIN = 1 << 20
 
@@ -63,8 +62,11 @@ def exact_percentiles(
         "_cum",
     ).filter((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
     targets = targets.select(*keys, "_bin", "_n", "_name", (F.col("_rank") - F.col("_before")).alias("_r"))
+    # At most one target bin per group and percentile, but the number of groups
+    # is only known once computed: adaptive execution broadcasts this side
+    # when its measured size allows and shuffles it otherwise.
     counted = (
-        vals.join(broadcast_if_small(targets.select(*keys, "_bin").distinct()), [*keys, "_bin"])
+        vals.join(targets.select(*keys, "_bin").distinct(), [*keys, "_bin"])
         .groupBy(*keys, "_bin", "_v")
         .agg(F.count(F.lit(1)).alias("_k"))
     )

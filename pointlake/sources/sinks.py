@@ -89,6 +89,18 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schemas.REJECT_COLUMNS)
 
 
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Used where a result feeds several later steps (sizing a join side and
+    being merged, say): it is computed once, and the later plans start from
+    the written table instead of repeating its lineage.
+    """
+    path = fresh_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions of ``path`` present in ``content`` with ``content``.
 
