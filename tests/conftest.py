@@ -42,8 +42,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["odd", "sf0.001"])
+SCALES = os.environ.get("POINTLAKE_TEST_SCALES", "odd,sf0.001").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def data_dir(request) -> str:
+    """A table folder: by default the odd rows and the smallest scale."""
     return os.path.join(data_root(), request.param)
 
 
