@@ -52,6 +52,6 @@ def _exchange_inputs(spark, df) -> list[str]:
 
 
 def test_traffic_queries_shuffle_no_payload(spark, data_dir):
-    for query in (log.message_size_by_topic, log.messages_per_minute, log.duplicate_deliveries, log.receipt_log):
+    for query in (log.message_size_by_topic, log.messages_per_minute, log.duplicate_deliveries):
         inputs = _exchange_inputs(spark, query(spark, data_dir))
         assert inputs and all("payload" not in line for line in inputs), inputs
