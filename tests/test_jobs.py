@@ -79,19 +79,42 @@ def test_latest_points_is_idempotent(spark, data_dir):
     assert len(collect(current)) == len({r[:2] + r[3:6] for r in collect(current)})
 
 
-def _split_log(spark, data_dir: str, parts: int) -> str:
-    """Write the log as several files so that copies of a message land in different ones."""
+def _split_log(spark, data_dir: str, parts: int, only=None, folder: str | None = None) -> str:
+    """Write the log as several files so that copies of a message land in different ones.
+
+    ``only`` limits which of the ``parts`` files are written, so a test can
+    land the log in several steps into the same ``folder``.
+    """
     table = pq.read_table(table_path(data_dir, "mqtt_messages"))
-    folder = fresh_dir(spark, "split-log")
-    os.makedirs(folder)
+    if folder is None:
+        folder = fresh_dir(spark, "split-log")
+        os.makedirs(folder)
     n = table.num_rows
     order = sorted(range(n), key=lambda i: (i * 7919) % n)
     for k in range(parts):
+        if only is not None and k not in only:
+            continue
         pick = order[k::parts]
         pq.write_table(table.take(pa.array(pick)), os.path.join(folder, f"part-{k:03d}.parquet"))
     return folder
 
 
+def test_stream_resumes_as_the_log_grows(spark, world):
+    from pointlake.sources import sinks
+
+    source = _split_log(spark, world["dir"], 4, only={0, 1})
+    target = fresh_dir(spark, "stream-grow")
+    paths = jobs.ingest_stream(spark, source, target, max_files_per_trigger=1)
+    partial = collect(sinks.read_points(spark, paths["points"]))
+    assert 0 < len(partial) < len(_point_rows(world))
+    _split_log(spark, world["dir"], 4, only={2, 3}, folder=source)
+    jobs.ingest_stream(spark, source, target, max_files_per_trigger=1)
+    same_rows(collect(sinks.read_points(spark, paths["points"])), _point_rows(world))
+    receipts = collect(spark.read.parquet(paths["receipts"]))
+    same_rows(receipts, [(m, r["received_at"], r["topic"]) for m, r in world["msgs"].items()
+                         if brute.topic_matches(r["topic"], "#")])
+
+
 def test_stream_equals_batch_across_batches_and_restarts(spark, world):
     source = _split_log(spark, world["dir"], 4)
     target = fresh_dir(spark, "stream-test")
