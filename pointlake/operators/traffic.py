@@ -48,6 +48,22 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons_by_day(rejected: DataFrame) -> DataFrame:
+    """Dead letters per UTC receipt day, topic and reason.
+
+    A device fleet that starts sending bad batches shows up as a new reason
+    on its topics from one day on. Reads rejected ``envelopes.outcomes`` rows;
+    grouped with map-side partial aggregation, so a hot topic is combined
+    before the shuffle.
+    """
+    return rejected.groupBy(day_of_ts(F.col("received_at")).alias("day"), "topic", "reason").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum(F.col("n_kept").cast("bigint")).alias("n_kept_envelopes"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+
+
 def top_reason(count_col: str = "n", reason_col: str = "reason") -> F.Column:
     """Most frequent reason, ties going to the smallest reason text."""
     return F.min_by(F.col(reason_col), F.struct(-F.col(count_col), F.col(reason_col)))

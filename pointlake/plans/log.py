@@ -127,6 +127,12 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.reject_summary(out)
 
 
+def reject_reasons_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per receipt day, topic and reason."""
+    out = _outcomes(spark, data_dir, "topic", "received_at").filter(F.col("reason").isNotNull())
+    return TR.reject_reasons_by_day(out)
+
+
 def reject_rate_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each topic's messages that were rejected."""
     return TR.reject_rate_by_topic(_outcomes(spark, data_dir, "topic"))

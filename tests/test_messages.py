@@ -273,3 +273,14 @@ def test_subscription_matching(spark, world):
             agg[r["topic"]].append(r["received_at"])
     same_rows(collect(catalog.unmatched_topics(spark, world["dir"])),
               [(t, len(v), min(v), max(v)) for t, v in agg.items()])
+
+
+def test_reject_reasons_by_day(spark, world):
+    agg = defaultdict(list)
+    for m, a in world["an"].items():
+        if a.reason:
+            r = world["msgs"][m]
+            agg[(_day(r["received_at"] * 1000), r["topic"], a.reason)].append((r, a))
+    want = [(*k, len(v), sum(a.n_kept for _, a in v), min(r["received_at"] for r, _ in v),
+             max(r["received_at"] for r, _ in v)) for k, v in agg.items()]
+    same_rows(collect(log.reject_reasons_by_day(spark, world["dir"])), want)
