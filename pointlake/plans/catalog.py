@@ -43,7 +43,7 @@ def orphan_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_expired_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows past their bucket's retention at the reference time."""
+    """Stored rows past their bucket's retention at a given time (default 2025-07-01 UTC)."""
     stored, buckets, orgs = _tables(spark, data_dir, "stored_points", "buckets", "organizations")
     return C.retention_expired_points(stored, buckets, orgs)
 
