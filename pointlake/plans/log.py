@@ -178,8 +178,15 @@ def _point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact arrival-lag percentiles per topic."""
-    return T.point_lag_by_topic(_point_lines(spark, data_dir))
+    """Exact arrival-lag percentiles per topic.
+
+    The exact percentiles read the lags several times (bin counts, then the
+    rows of the bins holding each rank, beside the minima and maxima), so the
+    narrow ``(topic, time_ns, lag_us)`` rows are written once to the shared
+    folder and every pass reads them there instead of parsing the log again.
+    """
+    lags = _point_lines(spark, data_dir).filter(F.col("time_ns").isNotNull()).select("topic", "time_ns", "lag_us")
+    return T.point_lag_by_topic(writes.stage(spark, lags, "lags"))
 
 
 def late_points(spark: SparkSession, data_dir: str) -> DataFrame:
