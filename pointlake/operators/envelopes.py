@@ -90,7 +90,15 @@ def outcomes(messages: DataFrame, *keep: str) -> DataFrame:
 
 
 def _explode_envs(analyzed: DataFrame, *keep: str) -> DataFrame:
-    return analyzed.select(*keep, "n_kept", F.explode("envs").alias("e"))
+    """One row per envelope.
+
+    ``explode_outer`` plus a filter on the exploded value, rather than
+    ``explode``: for ``explode`` the optimizer infers a ``size(envs) > 0``
+    filter below the generator and inlines the whole validation expression
+    into it, so every payload would be parsed several times.
+    """
+    exploded = analyzed.select(*keep, "n_kept", F.explode_outer("envs").alias("e"))
+    return exploded.filter(F.col("e").isNotNull())
 
 
 def explode_envelopes(analyzed: DataFrame) -> DataFrame:

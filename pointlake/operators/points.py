@@ -18,7 +18,7 @@ def parse_points(analyzed: DataFrame) -> DataFrame:
     the batch again, so an item holding a newline gives two lines. Envelopes
     after a failing one are parsed too; acceptance is ``accept_prefix``'s job.
     """
-    envs = analyzed.select("msg_id", F.explode("envs").alias("e"))
+    envs = analyzed.select("msg_id", F.explode_outer("envs").alias("e")).filter(F.col("e").isNotNull())
     lines = envs.select(
         "msg_id",
         F.col("e.env_idx").cast("int").alias("env_idx"),

@@ -55,3 +55,10 @@ def test_traffic_queries_shuffle_no_payload(spark, data_dir):
     for query in (log.message_size_by_topic, log.messages_per_minute, log.duplicate_deliveries):
         inputs = _exchange_inputs(spark, query(spark, data_dir))
         assert inputs and all("payload" not in line for line in inputs), inputs
+
+
+def test_envelope_and_line_views_parse_each_payload_once(spark, data_dir):
+    for query in (log.parse_points, log.explode_envelopes, log.check_mode, log.check_data, log.accept_prefix,
+                  log.join_lines, log.point_lag_by_topic):
+        df = query(spark, data_dir)
+        assert _plan(df).count("parseJson") <= 1, query.__name__
