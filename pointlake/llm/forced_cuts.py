@@ -26,8 +26,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
 
 WIDE_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-# Fragments remembered by one Python worker before it starts afresh (about 100 MB).
-REMEMBERED = 500_000
+# Fragments remembered by one Python worker before it starts afresh (about 30 MB).
+REMEMBERED = 120_000
 
 NO_MERGE = (1 << 62, 0)
 
