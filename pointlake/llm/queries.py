@@ -13,7 +13,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointlake.llm import compression_bands, covering_simhash, forced_cuts, language_codes
+from pointlake.llm import (
+    compression_bands,
+    covering_simhash,
+    extendible_sharding,
+    forced_cuts,
+    language_codes,
+    license_blocks,
+    source_budgets,
+)
+
+SHARD_BYTES = 64 << 20
+
+# Targets of the training mixture: the form of a text, then its language, then its source (all alike).
+MIXTURE = {
+    "form": {"short": 0.15, "article": 0.5, "long": 0.35},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "source": {},
+}
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +78,35 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and compression measures of every document, and whether it is worth keeping."""
     return documents(spark, data_dir).select("doc_id", compression_bands.quality(F.col("text")).alias("q")).select("doc_id", "q.*")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes, and where."""
+    return license_blocks.scan_licenses(documents(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, each shard holding at most 64 MiB of text."""
+    docs = documents(spark, data_dir)
+    placed = extendible_sharding.assign_shards(docs, F.octet_length("text"), SHARD_BYTES)
+    return placed.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+
+
+def text_form() -> Column:
+    """``short``, ``article`` or ``long``, by the length of ``text``."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return F.when(length < 1000, "short").when(length < 10_000, "article").otherwise("long")
+
+
+def word_count() -> Column:
+    """Runs without a blank or line end in ``text``: a count that needs no tokenizer."""
+    text = F.trim(F.regexp_replace("text", r"\s+", " "))
+    return F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a mixture of half of all words, each at most twice."""
+    docs = documents(spark, data_dir).withColumn("form", text_form())
+    return source_budgets.mix(docs, word_count(), MIXTURE, budget_share=0.5, max_epochs=2).select(
+        "doc_id", "form", "lang", "source", "epoch", "text"
+    )
