@@ -9,6 +9,7 @@ per task.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -175,26 +176,43 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 
 
 def encode(spark: SparkSession, text: Column, definition: str) -> Column:
-    """Token ids of each whole text, as an array of integers; null and empty texts give an empty array."""
+    """A struct ``ids, exact`` for each whole text; null and empty texts have no ids.
+
+    ``exact`` tells whether the ids decode to the same text again.
+    """
     shared = spark.sparkContext.broadcast({"definition": definition})
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(shared.value)
         for texts in batches:
-            yield pd.Series([np.frombuffer(encoder.encode(t), "<i4") for t in texts], dtype="object")
+            packed = [encoder.encode(text) for text in texts]
+            yield pd.DataFrame({
+                "ids": [np.frombuffer(ids, "<i4") for ids in packed],
+                "exact": [encoder.decode(ids) == text for ids, text in zip(packed, texts)],
+            })
+
+    return encoded(F.coalesce(text, F.lit("")))
 
-    return ids(F.coalesce(text, F.lit("")))
 
+def digests(spark: SparkSession, text: Column, definition: str) -> Column:
+    """A struct ``n_tokens, ids_sha256, decoded_sha256`` for each whole text.
 
-def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
-    """The text of each array of token ids; null gives an empty text."""
+    The digests are those of the ids as little-endian unsigned 32-bit integers
+    and of the UTF-8 text that they decode to. One pass encodes, decodes and
+    hashes text by text, so no batch of ids is held in memory.
+    """
     shared = spark.sparkContext.broadcast({"definition": definition})
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(shared.value)
-        for arrays in batches:
-            yield pd.Series([encoder.decode(np.asarray(a, "<u4").tobytes()) for a in arrays], dtype="object")
-
-    return texts(F.coalesce(ids, F.array().cast("array<int>")))
+        for texts in batches:
+            rows = []
+            for text in texts:
+                packed = encoder.encode(text)
+                decoded = encoder.decode(packed).encode()
+                rows.append((len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(F.coalesce(text, F.lit("")))

@@ -5,11 +5,6 @@ Every function takes ``(spark, data_dir)``, where ``data_dir`` holds ``<table>.p
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +15,10 @@ from pointlake.llm import (
     forced_cuts,
     language_codes,
     license_blocks,
+    posting_lists,
+    repeated_passages,
     source_budgets,
+    toxic_spans,
 )
 
 SHARD_BYTES = 64 << 20
@@ -53,20 +51,7 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     definition = forced_cuts.read_tokenizer(tokenizer_dir)
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
-    @F.pandas_udf("ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = forced_cuts.encoder_of(shared.value)
-        for arrays in batches:
-            packed = [np.asarray(ids, "<u4").tobytes() for ids in arrays]
-            yield pd.DataFrame({
-                "ids_sha256": [hashlib.sha256(p).hexdigest() for p in packed],
-                "decoded_sha256": [hashlib.sha256(encoder.decode(p).encode()).hexdigest() for p in packed],
-            })
-
-    ids = documents(spark, data_dir).select("doc_id", forced_cuts.encode(spark, F.col("text"), definition).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests("ids").alias("d")).select("doc_id", "n_tokens", "d.*")
+    return documents(spark, data_dir).select("doc_id", forced_cuts.digests(spark, F.col("text"), definition).alias("d")).select("doc_id", "d.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +95,28 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_budgets.mix(docs, word_count(), MIXTURE, budget_share=0.5, max_epochs=2).select(
         "doc_id", "form", "lang", "source", "epoch", "text"
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document and the offending words, learned from two of three folds of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text", (fold("doc_id", 3) == 1).alias("held_out"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold("doc_id", 3) != 1)
+    field = toxic_spans.fit(docs.where("not held_out"), labels)
+    found = docs.select("doc_id", "held_out", toxic_spans.score(F.col("text"), field).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.spans")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding, by inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return posting_lists.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    left = repeated_passages.remove_repeats(docs, F.col("text"))
+    return left.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "passages.n_removed", "passages.n_spans", F.sha2("passages.kept", 256).alias("kept_sha256"),
+    )
