@@ -112,18 +112,33 @@ def largest_centre(radius: int) -> int:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, radius: int = 2) -> DataFrame:
-    """``id_col, fp, component_id``: one row per row of ``docs`` with the smallest id reachable over links.
+    """``id_col, digest, fp, component_id, first_digest``: one row per row of ``docs``.
 
-    Equal fingerprints always link, so null texts, empty texts and texts
-    without words form one component. Repeated rows are kept. A row with a null id gets the component
-    of its fingerprint, which is null if no row reachable has an id.
+    ``component_id`` is the smallest id reachable over links, and
+    ``first_digest`` the hash of that row's text. Equal fingerprints always link, so null
+    texts, empty texts and texts without words form one component. Repeated rows are
+    kept. Null ids come after all others.
     """
-    marked = checkpointed(docs.select(F.col(id_col), fingerprint(F.col(text_col), width).alias("fp")))
-    classes = marked.groupBy("fp").agg(F.min(id_col).alias("low"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    marked = checkpointed(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), fingerprint(text, width).alias("fp")))
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")
+    classes = marked.groupBy("fp").agg(F.min(row).alias("low"))
     groups = component_of_nodes(near_links(classes.select("fp"), radius))
     joined = classes.join(groups, classes["fp"] == groups["node"], "left").select(
         "fp", "low", F.coalesce("component", "fp").alias("component")
     )
-    lowest = joined.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = joined.join(lowest, "component").select("fp", "component_id")
-    return marked.join(named, "fp").select(id_col, "fp", "component_id")
+    lowest = joined.groupBy("component").agg(F.min("low").alias("first"))
+    named = joined.join(lowest, "component").select("fp", "first")
+    return marked.join(named, "fp").select(
+        F.col("id").alias(id_col), "digest", "fp", F.col("first.id").alias("component_id"), F.col("first.digest").alias("first_digest")
+    )
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, radius: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each component, the one with the smallest id stays."""
+    firsts = near_duplicates(docs, id_col, text_col, width, radius).select(
+        F.xxhash64("component_id").alias("_id"), F.col("first_digest").alias("_digest")
+    ).distinct()
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    marked = docs.withColumns({"_id": F.xxhash64(id_col), "_digest": F.xxhash64(text)})
+    return marked.join(firsts, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select(*docs.columns)
