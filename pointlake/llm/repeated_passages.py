@@ -84,52 +84,52 @@ def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def parts(data: bytes, offset: int, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> dict[str, np.ndarray]:
+def parts(data: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Divide runs into parts of ``width`` starts, with the hashes of what all and what any of their strings hold.
 
-    ``data`` begins at ``offset`` in its text. Parts are aligned to the anchor,
-    so equal strings fall into equal parts.
+    ``at`` is where the anchors stand in ``data``. Parts are aligned to the anchor, so equal
+    strings fall into equal parts. Also returns the run that each part comes from.
     """
     first, last = low // width, high // width
     count = last - first + 1
-    own = np.repeat(np.arange(len(anchor)), count)
+    own = np.repeat(np.arange(len(at)), count)
     j = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[own]
-    anchor, low, high = anchor[own], np.maximum(low[own], j * width), np.minimum(high[own], j * width + width - 1)
-    at = anchor - offset
+    at, low, high = at[own], np.maximum(low[own], j * width), np.minimum(high[own], j * width + width - 1)
     core = PrefixHashes(data, BASES[0], POWERS).of(at - j * width, at - j * width - width + 1 + LENGTH)
     extent = PrefixHashes(data, BASES[1], POWERS).of(at - high, at - low + LENGTH)
     layout = mixed((j * width * LENGTH + (low - j * width)).astype(np.uint64) * np.uint64(LENGTH) + (high - j * width).astype(np.uint64))
-    return {"anchor": anchor, "low": low, "high": high, "core": core.view(np.int64), "extent": (extent ^ layout).view(np.int64)}
+    return own, {"low": low, "high": high, "core": core.view(np.int64), "extent": (extent ^ layout).view(np.int64)}
 
 
-def _frame(found: list[tuple[int, int, dict[str, np.ndarray]]]) -> pd.DataFrame:
-    columns = {name: np.concatenate([part[name] for _, _, part in found]) for name in ("anchor", "low", "high", "core", "extent")}
-    sizes = [len(part["anchor"]) for _, _, part in found]
-    return pd.DataFrame({"digest": np.repeat([d for d, _, _ in found], sizes), "n_bytes": np.repeat([n for _, n, _ in found], sizes), **columns})
+def _together(found: list[dict[str, np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({name: np.concatenate([part[name] for part in found]) for name in found[0]})
 
 
 def text_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found, rows = [], 0
+        waiting, rows = [], 0
         for digest, n_bytes, data in zip(batch["digest"], batch["n_bytes"], batch["data"]):
-            found.append((digest, n_bytes, parts(data, 0, *runs(data), RUN)))
-            rows += len(found[-1][2]["anchor"])
+            anchor, low, high = runs(data)
+            own, found = parts(data, anchor, low, high, RUN)
+            size = len(own)
+            waiting.append({"digest": np.full(size, digest), "n_bytes": np.full(size, n_bytes), "anchor": anchor[own], **found})
+            rows += size
             if rows > 50_000:
-                yield _frame(found)
-                found, rows = [], 0
-        if found:
-            yield _frame(found)
+                yield _together(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield _together(waiting)
 
 
 def smaller_parts(width: int):
     def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                (r.digest, r.n_bytes, parts(r.data, r.offset, *(np.array([v], np.int64) for v in (r.anchor, r.low, r.high)), width))
-                for r in batch.itertuples()
-            ]
-            if found:
-                yield _frame(found)
+            for rows in (batch.iloc[i : i + 2000] for i in range(0, len(batch), 2000)):
+                ends = np.cumsum([len(data) for data in rows["data"]])
+                begin = np.concatenate([[0], ends[:-1]])
+                anchor, low, high = (rows[c].to_numpy(np.int64) for c in ("anchor", "low", "high"))
+                own, found = parts(b"".join(rows["data"]), begin + anchor - rows["offset"].to_numpy(np.int64), low, high, width)
+                yield pd.DataFrame({c: rows[c].to_numpy()[own] for c in ("digest", "n_bytes", "anchor")} | found)
 
     return divide
 
