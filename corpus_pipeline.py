@@ -48,10 +48,8 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text again."""
-    coded = forced_cuts.encode(spark, F.col("text"), forced_cuts.read_tokenizer())
-    return docs.select("doc_id", "lang", "source", coded.alias("coded")).select(
-        "doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), F.col("coded.ids").alias("token_ids"), "coded.exact"
-    )
+    coded = forced_cuts.encode(docs.select("doc_id", "lang", "source", "text"), forced_cuts.read_tokenizer())
+    return coded.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

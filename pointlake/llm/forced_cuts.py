@@ -18,9 +18,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 # How byte-level vocabularies of this family divide a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -175,24 +177,29 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
-def encode(spark: SparkSession, text: Column, definition: str) -> Column:
-    """A struct ``ids, exact`` for each whole text; null and empty texts have no ids.
+def encode(docs: DataFrame, definition: str, text_col: str = "text", piece: int = 250) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``exact`` in place of its text, for each whole text.
 
-    ``exact`` tells whether the ids decode to the same text again.
+    ``exact`` tells whether the ids decode to the same text again. Null and
+    empty texts have no ids. Workers hold the results of ``piece`` texts at a
+    time. Columns named like the new ones are replaced.
     """
-    shared = spark.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    others = [c for c in docs.columns if c not in (text_col, "token_ids", "exact")]
+    schema = StructType([*(docs.schema[c] for c in others), StructField("token_ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
 
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for texts in batches:
-            packed = [encoder.encode(text) for text in texts]
-            yield pd.DataFrame({
-                "ids": [np.frombuffer(ids, "<i4") for ids in packed],
-                "exact": [encoder.decode(ids) == text for ids, text in zip(packed, texts)],
-            })
-
-    return encoded(F.coalesce(text, F.lit("")))
+        for batch in batches:
+            for rows in (batch.slice(i, piece) for i in range(0, batch.num_rows, piece)):
+                texts = [text or "" for text in rows.column(len(others)).to_pylist()]
+                packed = [encoder.encode(text) for text in texts]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                exact = pa.array([encoder.decode(ids) == text for ids, text in zip(packed, texts)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], ids, exact], names=[*others, "token_ids", "exact"])
+
+    return docs.select(*others, text_col).mapInArrow(encoded, schema)
 
 
 def digests(spark: SparkSession, text: Column, definition: str) -> Column:
