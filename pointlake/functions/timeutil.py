@@ -20,7 +20,8 @@ NS_PER_HOUR = US_PER_HOUR * NS_PER_US
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding towards minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    quotient = F.call_function("div", value, F.lit(divisor))
+    return quotient - F.when((value < 0) & (value % F.lit(divisor) != 0), F.lit(1)).otherwise(F.lit(0))
 
 
 def floor_to(value: Column, unit: int) -> Column:

@@ -12,17 +12,6 @@ from pyspark.sql import functions as F
 
 from pointlake.operators.messages import analyze_messages, dedupe_messages, spread_by_message
 
-REASONS = [
-    "invalid_utf8",
-    "invalid_json",
-    "not_array",
-    "not_object",
-    "bad_mode",
-    "bad_data",
-    "non_string_line",
-    "bad_line",
-]
-
 
 def validated(messages: DataFrame, columns: list[str]) -> DataFrame:
     """De-duplicate, keep ``columns`` plus the payload, and validate.
@@ -137,24 +126,22 @@ def accept_prefix(analyzed: DataFrame) -> DataFrame:
 
 
 def reject_messages(analyzed: DataFrame) -> DataFrame:
-    """Dead-letter rows: one reason per failed message, with its original payload."""
-    return analyzed.filter(F.col("reason").isNotNull()).select(
-        "msg_id",
-        "topic",
-        "received_at",
-        "reason",
-        F.col("failed_env_idx").alias("env_idx"),
-        "n_kept",
-        "payload",
-    )
+    """Dead-letter rows: one reason per failed message, with its original payload.
+
+    The verdict passes through ``explode_outer`` before the filter, because a
+    filter on ``reason`` itself would be copied below the validation.
+    """
+    failed = F.when(F.col("reason").isNotNull(), F.array(F.struct("reason", F.col("failed_env_idx").alias("env_idx"), "n_kept")))
+    rows = analyzed.select("msg_id", "topic", "received_at", "payload", F.explode_outer(failed).alias("f"))
+    return rows.filter(F.col("f").isNotNull()).select("msg_id", "topic", "received_at", "f.reason", "f.env_idx", "f.n_kept", "payload")
 
 
 def accepted_envelopes(analyzed: DataFrame, *keep: str) -> DataFrame:
     """One row per accepted envelope (those before the first failing one)."""
     exploded = analyzed.select(
-        *keep, F.explode(F.slice("envs", 1, F.greatest(F.col("n_kept"), F.lit(0)))).alias("e")
+        *keep, F.explode_outer(F.slice("envs", 1, F.greatest(F.col("n_kept"), F.lit(0)))).alias("e")
     )
-    return exploded.filter(F.col("e.env_idx") < F.lit(2**31))
+    return exploded.filter(F.col("e").isNotNull())
 
 
 def join_lines(analyzed: DataFrame) -> DataFrame:

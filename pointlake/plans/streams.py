@@ -49,6 +49,6 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str, threshold: int = 3)
 
 
 def stream_points_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-measurement event-time minutes closed by the watermark."""
+    """Points per measurement and minute after the stream has processed the log."""
     path = jobs.points_per_minute_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-minutes"))
-    return spark.read.parquet(path).select("measurement", "minute", "minute_end", "n_points")
+    return jobs.read_points_per_minute(spark, path)

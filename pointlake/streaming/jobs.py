@@ -260,7 +260,6 @@ def points_per_minute_stream(
     spark: SparkSession,
     source: str,
     target: str,
-    delay: str = "10 minutes",
     org: str = "orion-metals",
     bucket: str = "telemetry",
     pattern: str = "#",
@@ -268,27 +267,31 @@ def points_per_minute_stream(
     max_files_per_trigger: int | None = None,
     wait: bool = True,
 ) -> str:
-    """Points per measurement and event-time minute, appended when the watermark closes a minute.
+    """Points per measurement and minute of their own time, kept current with every micro-batch.
 
-    Event time is the point's own time. A minute is final once the
-    watermark (the largest event time seen minus ``delay``) passes its end;
-    points arriving after that are dropped, which is what bounds the state.
-    Landed copies are removed with a de-duplication keyed on the point and
-    its event time, so its state is evicted by the same watermark.
+    Each micro-batch writes the counts of its points; points that arrive late
+    are corrections to minutes counted earlier, so none is lost however late it is
+    and whatever the clocks of other devices say. ``read_points_per_minute``
+    adds the counts up. A repeated micro-batch replaces its own counts.
     """
     target = target.rstrip("/")
     rows = M.filter_topic(_source(spark, source, max_files_per_trigger), pattern)
-    points = P.extract_points(E.analyze_messages(rows.select("msg_id", "topic", "received_at", "payload")), org, bucket)
-    timed = points.withColumn("event_time", F.timestamp_micros(ns_to_us(F.col("time_ns")))).withWatermark(
-        "event_time", delay
-    )
-    distinct = timed.dropDuplicates(["msg_id", "env_idx", "line_idx", "field", "event_time"])
-    counts = distinct.groupBy("measurement", F.window("event_time", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_points")
-    )
-    out = counts.select(
-        "measurement", F.col("w.start").alias("minute"), F.col("w.end").alias("minute_end"), "n_points"
-    )
-    q = _file_sink(out, f"{target}/per_minute", f"{target}/_checkpoints/per_minute", trigger)
+    points = P.extract_points(E.validated(rows, ["topic", "received_at"]), org, bucket)
+    minute = floor_to(ns_to_us(F.col("time_ns")), US_PER_MINUTE)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("measurement", F.timestamp_micros(minute).alias("minute")).agg(F.count(F.lit(1)).alias("n_points"))
+        counts.write.mode("overwrite").parquet(f"{target}/per_minute/batch={batch_id}")
+
+    writer = points.select("measurement", "time_ns").writeStream.foreachBatch(count)
+    q = _trigger(writer.option("checkpointLocation", f"{target}/_checkpoints/per_minute"), trigger).start()
     _await([q], wait)
     return f"{target}/per_minute"
+
+
+def read_points_per_minute(spark: SparkSession, path: str) -> DataFrame:
+    """``measurement, minute, minute_end, n_points`` with all corrections so far."""
+    counts = spark.read.schema("measurement string, minute timestamp, n_points long, batch long").parquet(path)
+    return counts.groupBy("measurement", "minute").agg(F.sum("n_points").alias("n_points")).select(
+        "measurement", "minute", (F.col("minute") + F.expr("interval 1 minute")).alias("minute_end"), "n_points"
+    )
