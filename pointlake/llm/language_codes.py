@@ -47,7 +47,7 @@ def letter_grams(text: str) -> np.ndarray:
 def design_codewords(n_languages: int, seed: int = 7) -> np.ndarray:
     """Codewords far apart: all possible bits for up to five languages, else the best of 200 random draws."""
     if n_languages <= 5:
-        n_bits = max(1, (1 << (n_languages - 1)) - 1)
+        n_bits = max(1, (1 << max(0, n_languages - 1)) - 1)
         bits = np.arange(1, n_bits + 1)[None, :] >> np.arange(n_languages)[:, None] & 1
         return np.where(bits, 1.0, -1.0)
     rng = np.random.default_rng(seed)

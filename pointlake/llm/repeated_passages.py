@@ -176,7 +176,6 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     return whole.union(whole_blocks).union(single).groupBy(*keys).agg(F.collect_set(cut).alias("cuts"))
 
 
-@F.pandas_udf("kept binary, n_removed long, n_spans long")
 def without_cuts(data: pd.Series, cuts: pd.Series) -> pd.DataFrame:
     out = []
     for text, ranges in zip(data, cuts):
@@ -207,5 +206,6 @@ def remove_repeats(docs: DataFrame, text: Column, result_col: str = "passages")
     columns = [c for c in docs.columns if c != result_col]
     marked = docs.select(*columns, data.alias("_data"), F.xxhash64(data).alias("digest_"), F.octet_length(data).alias("n_bytes_"))
     cuts = repeated_stretches(marked.select(F.col("digest_").alias("digest"), F.col("n_bytes_").alias("n_bytes"), F.col("_data").alias("data")))
+    cut_out = F.pandas_udf(without_cuts, "kept binary, n_removed long, n_spans long")
     joined = marked.join(cuts, (F.col("digest_") == F.col("digest")) & (F.col("n_bytes_") == F.col("n_bytes")), "left")
-    return joined.select(*(marked[c] for c in columns), without_cuts("_data", "cuts").alias(result_col))
+    return joined.select(*(marked[c] for c in columns), cut_out("_data", "cuts").alias(result_col))
