@@ -57,21 +57,24 @@ def telling_words(texts: list[tuple[set[str], int]], least: float = 18.0) -> lis
     return sorted(found)
 
 
-def chain_sums(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of each tag and of each pair of neighbouring tags. ``scores``: chains x words x 2."""
-    n, length, _ = scores.shape
-    forward, backward = np.zeros_like(scores), np.zeros_like(scores)
-    forward[:, 0] = scores[:, 0]
-    for t in range(1, length):
-        forward[:, t] = scores[:, t] + np.logaddexp(*(forward[:, t - 1, k, None] + transitions[k] for k in (0, 1)))
-    for t in range(length - 2, -1, -1):
-        after = backward[:, t + 1] + scores[:, t + 1]
-        backward[:, t] = np.logaddexp(*(after[:, k, None] + transitions[:, k] for k in (0, 1)))
-    total = np.logaddexp(forward[:, -1, 0], forward[:, -1, 1])[:, None, None]
-    single = np.exp(forward + backward - total)
-    after = (backward + scores)[:, 1:]
-    pairs = np.exp(forward[:, :-1, :, None] + transitions + after[:, :, None, :] - total[..., None])
-    return single, pairs.sum(axis=(0, 1))
+def chain_sums(odds: np.ndarray, transitions: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The toxic tag's marginals, and the sums of those of neighbouring tags, a chain counting ``times`` times.
+
+    ``odds``: words x chains, how much likelier each word makes the toxic tag. With two tags the
+    forward and backward sums are needed only as odds too, which neither overflow nor vanish.
+    """
+    (_, enter), (leave, stay) = np.exp(transitions)
+    forward, backward = odds.copy(), np.ones_like(odds)
+    for t in range(1, len(odds)):
+        forward[t] *= (enter + stay * forward[t - 1]) / (1 + leave * forward[t - 1])
+    for t in range(len(odds) - 2, -1, -1):
+        after = odds[t + 1] * backward[t + 1]
+        backward[t] = (leave + stay * after) / (1 + enter * after)
+    both = forward * backward
+    before, after = forward[:-1], (odds * backward)[1:]
+    begun, ended, held = enter * after, leave * before, stay * before * after
+    share = times / (1 + begun + ended + held)
+    return both / (1 + both), np.array([[share.sum(), (share * begun).sum()], [(share * ended).sum(), (share * held).sum()]])
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_words: int = 2000, steps: int = 150) -> ChainField:
@@ -101,14 +104,16 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_words: in
     telling = ids.any(axis=1)
     plain = np.flatnonzero(~telling)[: 2 * telling.sum() + 100]  # chains without a telling word are all alike
     chosen = np.concatenate([np.flatnonzero(telling), plain])
-    ids, tag = ids[chosen], tag[chosen]
-    seen = np.bincount(ids[tag == 1], minlength=len(emissions)).astype(float)
-    followed = np.array([[((tag[:, :-1] == a) & (tag[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
-    counts = np.bincount(ids.ravel(), minlength=len(emissions)) + 1.0
+    # Most chains hold one telling word or none, so many are equal: each kind is summed once.
+    kinds, times = np.unique(np.hstack([ids[chosen], tag[chosen]]), axis=0, return_counts=True)
+    ids, tag = kinds[:, :SEGMENT], kinds[:, SEGMENT:]
+    ids, tag, each = ids.T, tag.T, np.tile(times.astype(float), SEGMENT)
+    seen = np.bincount(ids.ravel(), each * tag.ravel(), len(emissions))
+    followed = np.array([[((tag[:-1] == a) & (tag[1:] == b)).sum(axis=0) @ times for b in (0, 1)] for a in (0, 1)], float)
+    counts = np.bincount(ids.ravel(), each, len(emissions)) + 1.0
     for _ in range(steps):
-        scores = np.stack([np.zeros(ids.shape), emissions[ids]], axis=2)
-        single, pairs = chain_sums(scores, transitions)
-        expected = np.bincount(ids.ravel(), single[..., 1].ravel(), len(emissions))
+        marginals, pairs = chain_sums(np.exp(emissions)[ids], transitions, times)
+        expected = np.bincount(ids.ravel(), each * marginals.ravel(), len(emissions))
         emissions += 4 * ((seen - expected) / counts - 0.002 * emissions)
         transitions += (followed - pairs) / followed.sum() * 4 - 0.002 * transitions
         transitions -= transitions[0, 0]
