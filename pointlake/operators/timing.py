@@ -11,16 +11,15 @@ from pointlake.operators.points import accepted_lines
 from pointlake.operators.stats import exact_percentiles
 
 HOUR_US = 3600 * 1_000_000
+LINE_KEY = ["msg_id", "env_idx", "line_idx"]
 
 
-def point_lines(analyzed: DataFrame) -> DataFrame:
+def landed_lines(analyzed: DataFrame) -> DataFrame:
     """Accepted point lines with topic, receipt time, series, time and lag in microseconds.
 
     ``lag_us`` is the receipt time in microseconds minus ``floor(time_ns / 1000)``;
-    negative when the device clock runs ahead, null for untimed lines. The
-    input may hold landed copies of a message; lines are de-duplicated on
-    ``(msg_id, env_idx, line_idx)`` after projection, so only narrow rows
-    are shuffled.
+    negative when the device clock runs ahead, null for untimed lines. A
+    message that landed several times gives its lines as often.
     """
     lines = accepted_lines(analyzed, "msg_id", "topic", "received_at")
     return lines.select(
@@ -33,7 +32,12 @@ def point_lines(analyzed: DataFrame) -> DataFrame:
         F.col("p.n_fields").alias("n_fields"),
         F.col("p.time_ns").alias("time_ns"),
         (F.unix_micros("received_at") - ns_to_us(F.col("p.time_ns"))).alias("lag_us"),
-    ).dropDuplicates(["msg_id", "env_idx", "line_idx"])
+    )
+
+
+def point_lines(analyzed: DataFrame) -> DataFrame:
+    """``landed_lines`` once per message; only these narrow rows are shuffled."""
+    return landed_lines(analyzed).dropDuplicates(LINE_KEY)
 
 
 def accepted_lines_by_topic_day(outcomes: DataFrame) -> DataFrame:
@@ -64,14 +68,17 @@ def point_lag_by_topic(lines: DataFrame) -> DataFrame:
 
 
 def late_points(lines: DataFrame, threshold_us: int = HOUR_US) -> DataFrame:
-    """Accepted point lines received more than ``threshold_us`` after their own time."""
+    """Accepted point lines received more than ``threshold_us`` after their own time.
+
+    Takes ``landed_lines``: copies are dropped among the late lines alone.
+    """
     return lines.filter(F.col("lag_us") > F.lit(int(threshold_us))).select(
         "msg_id", "env_idx", "line_idx", "topic", "series_key", "time_ns", "received_at", "lag_us"
-    )
+    ).dropDuplicates(LINE_KEY)
 
 
 def future_points(lines: DataFrame) -> DataFrame:
-    """Accepted point lines stamped later than their receipt."""
+    """Accepted point lines stamped later than their receipt, from ``landed_lines`` like ``late_points``."""
     return lines.filter(F.col("lag_us") < 0).select(
         "msg_id",
         "env_idx",
@@ -81,7 +88,7 @@ def future_points(lines: DataFrame) -> DataFrame:
         "time_ns",
         "received_at",
         (-F.col("lag_us")).alias("ahead_us"),
-    )
+    ).dropDuplicates(LINE_KEY)
 
 
 def untimed_points(outcomes: DataFrame) -> DataFrame:

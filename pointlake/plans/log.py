@@ -177,6 +177,10 @@ def _point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.point_lines(E.analyzed_rows(_log(spark, data_dir), ["topic", "received_at"]))
 
 
+def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.landed_lines(E.analyzed_rows(_log(spark, data_dir), ["topic", "received_at"]))
+
+
 def point_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact arrival-lag percentiles per topic.
 
@@ -191,12 +195,12 @@ def point_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted point lines received over an hour after their time."""
-    return T.late_points(_point_lines(spark, data_dir))
+    return T.late_points(_landed_lines(spark, data_dir))
 
 
 def future_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted point lines stamped later than their receipt."""
-    return T.future_points(_point_lines(spark, data_dir))
+    return T.future_points(_landed_lines(spark, data_dir))
 
 
 def untimed_points(spark: SparkSession, data_dir: str) -> DataFrame:

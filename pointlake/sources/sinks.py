@@ -10,7 +10,9 @@ such as a bucket named ``007`` stay text.
 ``replace_partitions`` is how a job rewrites part of a table: the new
 content is first written in full to a staging folder, and only then are the
 affected partitions swapped in with dynamic partition overwrite. A job that
-fails before the swap leaves the table as it was.
+fails before the swap leaves the table as it was. A partition that ends up
+without rows keeps one that is null but for the partition columns, because
+dynamic overwrite only replaces partitions it writes to; the readers here skip it.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def write_points(points: DataFrame, path: str, files_per_partition: int | None =
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POINTS).parquet(path).select(*schemas.POINT_COLUMNS)
+    return spark.read.schema(schemas.POINTS).parquet(path).select(*schemas.POINT_COLUMNS).where("field is not null")
 
 
 def write_store(rows: DataFrame, path: str, mode: str = "append", files_per_partition: int | None = None) -> None:
@@ -86,7 +88,7 @@ def append_rejects(rejects: DataFrame, path: str) -> None:
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([*schemas.REJECTS.fields, StructField("received_day", DateType())])
-    return spark.read.schema(schema).parquet(path).select(*schemas.REJECT_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*schemas.REJECT_COLUMNS).where("reason is not null")
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -101,16 +103,22 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> None:
+def replace_partitions(
+    spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str], replaced: DataFrame | None = None
+) -> None:
     """Replace the partitions of ``path`` present in ``content`` with ``content``.
 
-    Partitions absent from ``content`` are untouched. ``content`` may read
+    Partitions of ``replaced`` (a written table of partition values) without
+    content are emptied; all others are untouched. ``content`` may read
     from ``path`` itself: it is written in full to a staging folder first,
     so the table is read completely before any partition is replaced.
     """
     staging = fresh_dir(spark, "staging")
     content.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(content.schema).parquet(staging)
+    if replaced is not None:
+        emptied = replaced.join(staged.select(*partition_cols).distinct(), partition_cols, "left_anti")
+        staged = staged.unionByName(emptied, allowMissingColumns=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
