@@ -12,21 +12,12 @@ from pointlake.session import ensure_settings
 
 
 def spread_by_message(messages: DataFrame) -> DataFrame:
-    """Hash-partition a batch log on ``msg_id`` when its scan is narrower than the cluster.
-
-    Validation and line parsing are CPU-bound. A log landed as many files is
-    already split into at least as many scan tasks as there are cores and is
-    returned unchanged. A log with fewer splits (a single large file, say)
-    would parse on a few cores, so it is spread over all of them; the hash
-    partitioning on ``msg_id`` is the one a later de-duplication needs, so it
-    costs no second shuffle.
+    """Hash-partition a batch log on ``msg_id`` before the CPU-bound parsing.
+
+    Parsing then uses every core however many files the log landed in, and a
+    later de-duplication on ``msg_id`` needs no second shuffle.
     """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores, "msg_id")
+    return messages if messages.isStreaming else messages.repartition("msg_id")
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed last-value table after the stream has processed the log."""
     path = jobs.latest_values_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-latest"))
-    return jobs.read_keyed(spark, path).select(
+    return jobs.read_keyed(spark, path, jobs.LATEST_VALUES).select(
         "org", "bucket", "series_key", "field", "time_ns", *schemas.VALUE_COLUMNS, "msg_id"
     )
 
@@ -39,13 +39,13 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-topic hourly counts after the stream has processed the log."""
     path = jobs.topic_hourly_counts_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-hourly"))
-    return jobs.read_keyed(spark, path).select("topic", "hour", "n_messages", "n_rejected", "n_points")
+    return jobs.read_keyed(spark, path, jobs.HOURLY_COUNTS).select("topic", "hour", "n_messages", "n_rejected", "n_points")
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
     """Topic five-minute windows with at least ``threshold`` rejected messages."""
     path = jobs.reject_counts_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-alerts"))
-    return jobs.reject_alerts(jobs.read_keyed(spark, path), threshold)
+    return jobs.reject_alerts(jobs.read_keyed(spark, path, jobs.REJECT_COUNTS), threshold)
 
 
 def stream_points_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,25 +7,33 @@ rejects table is partitioned by receipt day so a replay of a receipt range
 rewrites whole days. Every read uses a declared schema, so partition values
 such as a bucket named ``007`` stay text.
 
-``replace_partitions`` is how a job rewrites part of a table: the new
-content is first written in full to a staging folder, and only then are the
-affected partitions swapped in with dynamic partition overwrite. A job that
-fails before the swap leaves the table as it was. A partition that ends up
-without rows keeps one that is null but for the partition columns, because
-dynamic overwrite only replaces partitions it writes to; the readers here skip it.
+Tables that batch jobs write are versioned (see ``versions``), so replacing
+partitions is one atomic step. A measurement's name may be longer than a folder's
+can be: the folder then has the name's start and its hash, and the full name is a
+column of the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from pointlake import schemas
 from pointlake.functions.timeutil import day_of_ts
 from pointlake.session import fresh_dir
+from pointlake.sources import versions
 
 REJECT_PARTITIONS = ["received_day"]
+REJECT_ROWS = StructType([*schemas.REJECTS.fields, StructField("received_day", DateType())])
+FULL_NAME = StructField("measurement_name", StringType())
+POINT_ROWS = StructType([*schemas.POINTS.fields, FULL_NAME])
+STORE_ROWS = StructType([*schemas.STORE.fields, FULL_NAME])
+# Longer names are shortened in folders: 80 bytes take up to 240 once escaped.
+FOLDER_NAME_BYTES = 80
 
 
 def new_table_dir(spark: SparkSession, name: str) -> str:
@@ -56,75 +64,89 @@ def spread(df: DataFrame, partition_cols: list[str], files_per_partition: int |
     return df.repartition(*[F.col(c) for c in partition_cols], salt)
 
 
-def write_points(points: DataFrame, path: str, files_per_partition: int | None = None) -> None:
-    """Append points partitioned by org, bucket, measurement and day."""
-    rows = spread(points.select(*schemas.POINT_COLUMNS), schemas.POINT_PARTITIONS, files_per_partition, "msg_id")
-    write_table(rows, path, mode="append", partition_by=schemas.POINT_PARTITIONS)
+def folder_name(measurement: Column) -> Column:
+    """A measurement's name as its folder has it."""
+    short = F.concat(F.left(measurement, F.lit(20)), F.lit("~"), F.sha2(measurement.cast("binary"), 256))
+    return F.when(F.octet_length(measurement) > FOLDER_NAME_BYTES, short).otherwise(measurement)
+
+
+def in_folders(rows: DataFrame) -> DataFrame:
+    """``rows`` with folder names for measurements, and the full names beside them."""
+    return rows.withColumn(FULL_NAME.name, F.col("measurement")).withColumn("measurement", folder_name(F.col("measurement")))
+
+
+def _named(rows: DataFrame, columns: list[str], measurement: str | None) -> DataFrame:
+    if measurement is not None:
+        rows = rows.where(F.col("measurement") == folder_name(F.lit(measurement)))
+    return rows.select(*[F.col(FULL_NAME.name).alias(c) if c == "measurement" else F.col(c) for c in columns])
+
+
+def write_points(points: DataFrame, path: str, files_per_partition: int | None = None, replaced: DataFrame | None = None) -> None:
+    """Add points partitioned by org, bucket, measurement and day.
+
+    With ``replaced`` (rows of these four columns), they take the place of what these partitions held.
+    """
+    rows = spread(in_folders(points.select(*schemas.POINT_COLUMNS)), schemas.POINT_PARTITIONS, files_per_partition, "msg_id")
+    versions.write(rows, path, schemas.POINT_PARTITIONS, None if replaced is None else in_folders(replaced))
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POINTS).parquet(path).select(*schemas.POINT_COLUMNS).where("field is not null")
+def read_points(spark: SparkSession, path: str, measurement: str | None = None) -> DataFrame:
+    """The points of a table; with ``measurement``, only its folders are read."""
+    return _named(versions.read(spark, path, POINT_ROWS, schemas.POINT_PARTITIONS), schemas.POINT_COLUMNS, measurement)
 
 
-def write_store(rows: DataFrame, path: str, mode: str = "append", files_per_partition: int | None = None) -> None:
-    """Write store rows (``schemas.STORE``) partitioned like points."""
-    out = spread(rows.select(*schemas.STORE_COLUMNS), schemas.POINT_PARTITIONS, files_per_partition, "time_ns")
-    write_table(out, path, mode=mode, partition_by=schemas.POINT_PARTITIONS)
+def write_store(rows: DataFrame, path: str, files_per_partition: int | None = None, replaced: DataFrame | None = None) -> None:
+    """Write store rows (``schemas.STORE``) partitioned, and replaced, like points."""
+    out = spread(in_folders(rows.select(*schemas.STORE_COLUMNS)), schemas.POINT_PARTITIONS, files_per_partition, "time_ns")
+    versions.write(out, path, schemas.POINT_PARTITIONS, None if replaced is None else in_folders(replaced))
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.STORE).parquet(path).select(*schemas.STORE_COLUMNS)
+def read_store(spark: SparkSession, path: str, measurement: str | None = None) -> DataFrame:
+    return _named(versions.read(spark, path, STORE_ROWS, schemas.POINT_PARTITIONS), schemas.STORE_COLUMNS, measurement)
 
 
 def with_received_day(rejects: DataFrame) -> DataFrame:
     return rejects.select(*schemas.REJECT_COLUMNS, day_of_ts(F.col("received_at")).alias("received_day"))
 
 
-def append_rejects(rejects: DataFrame, path: str) -> None:
-    """Append dead-letter rows, partitioned by UTC receipt day."""
-    rows = spread(with_received_day(rejects), REJECT_PARTITIONS, None, "msg_id")
-    write_table(rows, path, mode="append", partition_by=REJECT_PARTITIONS)
+def append_rejects(rejects: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Add dead-letter rows, partitioned by UTC receipt day, in place of the days in ``replaced``."""
+    versions.write(spread(with_received_day(rejects), REJECT_PARTITIONS, None, "msg_id"), path, REJECT_PARTITIONS, replaced)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType([*schemas.REJECTS.fields, StructField("received_day", DateType())])
-    return spark.read.schema(schema).parquet(path).select(*schemas.REJECT_COLUMNS).where("reason is not null")
+    return versions.read(spark, path, REJECT_ROWS, REJECT_PARTITIONS).select(*schemas.REJECT_COLUMNS)
+
+
+def remove_replaced_points(spark: SparkSession, path: str) -> None:
+    versions.remove_replaced(spark, path, POINT_ROWS, schemas.POINT_PARTITIONS)
+
+
+def remove_replaced_store(spark: SparkSession, path: str) -> None:
+    versions.remove_replaced(spark, path, STORE_ROWS, schemas.POINT_PARTITIONS)
+
+
+def remove_replaced_rejects(spark: SparkSession, path: str) -> None:
+    versions.remove_replaced(spark, path, REJECT_ROWS, REJECT_PARTITIONS)
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 
-    Used where a result feeds several later steps (sizing a join side and
-    being merged, say): it is computed once, and the later plans start from
-    the written table instead of repeating its lineage.
+    Used where a result feeds several later steps: it is computed once, and
+    the later plans know its size.
     """
-    path = fresh_dir(spark, name)
+    path = versions.made(fresh_dir(spark, name))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(
-    spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str], replaced: DataFrame | None = None
-) -> None:
-    """Replace the partitions of ``path`` present in ``content`` with ``content``.
-
-    Partitions of ``replaced`` (a written table of partition values) without
-    content are emptied; all others are untouched. ``content`` may read
-    from ``path`` itself: it is written in full to a staging folder first,
-    so the table is read completely before any partition is replaced.
-    """
-    staging = fresh_dir(spark, "staging")
-    content.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(content.schema).parquet(staging)
-    if replaced is not None:
-        emptied = replaced.join(staged.select(*partition_cols).distinct(), partition_cols, "left_anti")
-        staged = staged.unionByName(emptied, allowMissingColumns=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stage`` for the length of a ``with`` block; the copy is deleted after it."""
+    path = versions.made(fresh_dir(spark, name))
     try:
-        staged.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        versions.remove_folder(spark, path)

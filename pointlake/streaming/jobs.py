@@ -14,22 +14,24 @@ when the session has not chosen one.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointlake import schemas
 from pointlake.functions.timeutil import US_PER_HOUR, US_PER_MINUTE, floor_to, ns_to_us, truncate_ts
 from pointlake.operators import envelopes as E
 from pointlake.operators import messages as M
 from pointlake.operators import points as P
-from pointlake.operators.common import broadcast_if_small
-from pointlake.sources import read_messages, sinks
+from pointlake.sources import read_messages, sinks, versions
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HDFS_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-# Hash partitions of the keyed output tables; a micro-batch rewrites only those it touches.
-DEFAULT_KEY_BUCKETS = 16
+# Writes after which a keyed table is merged.
+MERGE_EVERY = 16
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -91,7 +93,7 @@ def ingest_stream(
     rejects = sinks.with_received_day(E.reject_messages(E.validated(matching(), ["topic", "received_at"])))
     receipts = M.receipt_log(matching())
     queries = [
-        _file_sink(points.select(*schemas.POINT_COLUMNS), paths["points"], f"{target}/_checkpoints/points",
+        _file_sink(sinks.in_folders(points.select(*schemas.POINT_COLUMNS)), paths["points"], f"{target}/_checkpoints/points",
                    trigger, schemas.POINT_PARTITIONS),
         _file_sink(rejects, paths["rejects"], f"{target}/_checkpoints/rejects", trigger, sinks.REJECT_PARTITIONS),
         _file_sink(receipts, paths["receipts"], f"{target}/_checkpoints/receipts", trigger),
@@ -116,47 +118,64 @@ def dedupe_stream(
     return f"{target}/messages"
 
 
-def _key_bucket(keys: list[str], n: int) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(int(n))).cast("int")
+class KeyedTable(NamedTuple):
+    """A table that holds, for every key, the row largest in ``order``."""
+
+    columns: str
+    keys: list[str]
+    order: list[str]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.columns}, kind string")
+
 
+_VALUES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.VALUE_FIELDS)
+LATEST_VALUES = KeyedTable(
+    f"org string, bucket string, series_key string, field string, time_ns long, received_at timestamp, msg_id long, env_idx int, line_idx int, {_VALUES}",
+    ["org", "bucket", "series_key", "field"],
+    ["time_ns", "received_at", "msg_id", "env_idx", "line_idx"],
+)
+HOURLY_COUNTS = KeyedTable(
+    "topic string, hour timestamp, n_messages long, n_rejected long, n_points long, batch_id long", ["topic", "hour"], ["batch_id"]
+)
+REJECT_COUNTS = KeyedTable(
+    "topic string, window_start timestamp, reason string, n long, batch_id long", ["topic", "window_start", "reason"], ["batch_id"]
+)
 
-def upsert_keyed(
-    spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str], n_buckets: int = DEFAULT_KEY_BUCKETS
-) -> None:
-    """Upsert ``updates`` into the keyed table at ``path``: per key, the row largest in ``order`` stays.
 
-    The table is hash-partitioned on the key into ``n_buckets`` folders;
-    only the folders receiving updates are read, merged and replaced. The
-    merge is a maximum, so applying the same updates twice changes nothing.
+def _last_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    others = [c for c in StructType.fromDDL(table.columns).names if c not in table.keys]
+    last = rows.groupBy(*table.keys).agg(F.max_by(F.struct(*others), F.struct(*table.order)).alias("w"))
+    return last.select(*table.keys, "w.*")
+
+
+def upsert_keyed(updates: DataFrame, path: str, table: KeyedTable) -> None:
+    """Add ``updates`` to the keyed table at ``path``.
+
+    A batch is computed once and adds only its own rows; ``read_keyed`` picks
+    the last row of each key. Every ``MERGE_EVERY`` writes the table is merged
+    and the merged files are removed. The pick is a maximum, so a repeated
+    batch changes nothing.
     """
-    cols = updates.columns
-    new = updates.withColumn("key_bucket", _key_bucket(keys, n_buckets))
-    try:
-        existing = spark.read.schema(new.schema).parquet(path)
-        touched = broadcast_if_small(new.select("key_bucket").distinct())
-        candidates = existing.join(touched, "key_bucket", "left_semi").unionByName(new)
-    except Exception as err:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        candidates = new
-    others = [c for c in cols if c not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order))
-    merged = candidates.groupBy("key_bucket", *keys).agg(winner.alias("w")).select(
-        *keys, *[F.col(f"w.{c}").alias(c) for c in others], "key_bucket"
-    )
-    sinks.replace_partitions(spark, merged, path, ["key_bucket"])
+    spark = updates.sparkSession
+    recent = _last_rows(updates, table).withColumn("kind", F.lit("recent"))
+    if versions.write(recent, path, ["kind"]) % MERGE_EVERY == 0:
+        merged = read_keyed(spark, path, table).withColumn("kind", F.lit("merged"))
+        versions.write(merged, path, ["kind"], replaced=spark.createDataFrame([("recent",), ("merged",)], "kind string"))
+        versions.remove_replaced(spark, path, table.schema, ["kind"])
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("key_bucket")
+def read_keyed(spark: SparkSession, path: str, table: KeyedTable) -> DataFrame:
+    """The last row of every key."""
+    return _last_rows(versions.read(spark, path, table.schema, ["kind"]), table)
 
 
-def _foreach_upsert(df: DataFrame, path: str, checkpoint: str, keys: list[str], order: list[str],
-                    output_mode: str, trigger: dict | None, stamp_batch: bool = False):
+def _foreach_upsert(df: DataFrame, path: str, checkpoint: str, table: KeyedTable, output_mode: str, trigger: dict | None):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if stamp_batch:
+        if "batch_id" in table.order:
             batch = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        upsert_keyed(batch.sparkSession, batch, path, keys, order)
+        upsert_keyed(batch, path, table)
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, trigger).start()
@@ -183,10 +202,8 @@ def latest_values_stream(
     target = target.rstrip("/")
     rows = M.filter_topic(_source(spark, source, max_files_per_trigger), pattern)
     points = P.extract_points(E.analyze_messages(rows.select("msg_id", "topic", "received_at", "payload")), org, bucket)
-    keys = ["org", "bucket", "series_key", "field"]
-    order = ["time_ns", "received_at", "msg_id", "env_idx", "line_idx"]
-    latest = points.select(*keys, *order, *schemas.VALUE_COLUMNS)
-    q = _foreach_upsert(latest, f"{target}/latest", f"{target}/_checkpoints/latest", keys, order, "append", trigger)
+    latest = points.select(*LATEST_VALUES.keys, *LATEST_VALUES.order, *schemas.VALUE_COLUMNS)
+    q = _foreach_upsert(latest, f"{target}/latest", f"{target}/_checkpoints/latest", LATEST_VALUES, "append", trigger)
     _await([q], wait)
     return f"{target}/latest"
 
@@ -221,8 +238,7 @@ def topic_hourly_counts_stream(
         F.sum(F.col("reason").isNotNull().cast("bigint")).alias("n_rejected"),
         F.sum("n_items").alias("n_points"),
     )
-    q = _foreach_upsert(counts, f"{target}/hourly", f"{target}/_checkpoints/hourly", ["topic", "hour"],
-                        ["batch_id"], "update", trigger, stamp_batch=True)
+    q = _foreach_upsert(counts, f"{target}/hourly", f"{target}/_checkpoints/hourly", HOURLY_COUNTS, "update", trigger)
     _await([q], wait)
     return f"{target}/hourly"
 
@@ -241,8 +257,7 @@ def reject_counts_stream(
     out = _stream_outcomes(spark, source, max_files_per_trigger).filter(F.col("reason").isNotNull())
     window_start = F.timestamp_micros(floor_to(F.unix_micros("received_at"), window_us))
     counts = out.groupBy("topic", window_start.alias("window_start"), "reason").agg(F.count(F.lit(1)).alias("n"))
-    q = _foreach_upsert(counts, f"{target}/rejects", f"{target}/_checkpoints/rejects",
-                        ["topic", "window_start", "reason"], ["batch_id"], "update", trigger, stamp_batch=True)
+    q = _foreach_upsert(counts, f"{target}/rejects", f"{target}/_checkpoints/rejects", REJECT_COUNTS, "update", trigger)
     _await([q], wait)
     return f"{target}/rejects"
 

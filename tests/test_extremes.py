@@ -11,7 +11,7 @@ from pointlake import schemas
 from pointlake.functions.timeutil import floor_div
 from pointlake.operators import series
 from pointlake.plans import ingest
-from pointlake.sources import read_messages, table_path
+from pointlake.sources import read_messages, sinks, table_path
 from pointlake.streaming import jobs
 from tests.test_plans import _plan
 
@@ -29,9 +29,14 @@ def test_floor_division_covers_all_64_bit_values(spark):
     assert [r[0] for r in df.select(floor_div(F.col("v"), 1000)).collect()] == [v // 1000 for v in values]
 
 
-def test_the_earliest_time_is_ingested(spark, tmp_path):
-    paths = ingest.ingest(_messages(spark, [f"m v=1 {-(2**63)}", "m v=2 5"]), str(tmp_path / "out"))
-    assert spark.read.parquet(paths["points"]).count() == 2
+def test_extreme_lines_are_ingested_beside_normal_ones(spark, tmp_path):
+    long_name = "ü" * 300
+    log = _messages(spark, [f"m v=1 {-(2**63)}", "m v=2 5", f"{long_name} v=3 5", f"{long_name}b v=4 5"])
+    log.write.parquet(str(tmp_path / "log"))
+    for paths in (ingest.ingest(log, str(tmp_path / "batch")), jobs.ingest_stream(spark, str(tmp_path / "log"), str(tmp_path / "stream"))):
+        points = sinks.read_points(spark, paths["points"])
+        assert {(p.measurement, p.value_double) for p in points.collect()} == {("m", 1), ("m", 2), (long_name, 3), (f"{long_name}b", 4)}
+        assert [p.value_double for p in sinks.read_points(spark, paths["points"], long_name).collect()] == [3]
 
 
 def test_rejects_parse_each_payload_once(spark, data_dir):

@@ -145,7 +145,7 @@ def test_stream_dedupe_and_counts(spark, world):
         s[0] += 1
         s[1] += a.reason is not None
         s[2] += sum(len(e.items) for e in a.envelopes[: a.n_kept])
-    got = collect(jobs.read_keyed(spark, hourly), ["topic", "hour", "n_messages", "n_rejected", "n_points"])
+    got = collect(jobs.read_keyed(spark, hourly, jobs.HOURLY_COUNTS), ["topic", "hour", "n_messages", "n_rejected", "n_points"])
     same_rows(got, [(*k, *v) for k, v in agg.items()])
 
 
