@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointlake import schemas
@@ -22,8 +22,8 @@ from pointlake.functions.timeutil import day_of_ns
 IDENTITY = ["org", "bucket", "series_key", "time_ns", "field"]
 
 
-def store_rows(stored: DataFrame) -> DataFrame:
-    """Stored writes in the points layout (``schemas.STORE``), all rows kept."""
+def store_rows(stored: DataFrame, **more: Column) -> DataFrame:
+    """Stored writes in the points layout (``schemas.STORE``), all rows kept, with ``more`` columns."""
     return stored.select(
         "write_seq",
         "org",
@@ -35,21 +35,27 @@ def store_rows(stored: DataFrame) -> DataFrame:
         "field",
         *schemas.VALUE_COLUMNS,
         "written_at",
+        *[value.alias(name) for name, value in more.items()],
     )
 
 
-def latest_points(rows: DataFrame) -> DataFrame:
+def tag_value(key: str) -> Column:
+    """The value of the tag ``key``, null if a row has no such tag."""
+    return F.get(F.filter("tags", lambda t: t["key"] == key), F.lit(0))["value"]
+
+
+def latest_points(rows: DataFrame, *tags: str) -> DataFrame:
     """The store after repeated writes: per series, time and field, the last write wins.
 
     The latest ``written_at`` wins, ties going to the larger ``write_seq``.
     One aggregation with map-side partial ``max_by``; applying it to its own
-    output changes nothing.
+    output changes nothing. ``tags`` are columns to keep that depend on the series alone.
     """
     winner = F.max_by(
         F.struct("measurement", *schemas.VALUE_COLUMNS, "written_at", "write_seq"),
         F.struct("written_at", "write_seq"),
     )
-    kept = rows.groupBy(*IDENTITY).agg(winner.alias("w"))
+    kept = rows.groupBy(*IDENTITY, *tags).agg(winner.alias("w"))
     return kept.select(
         "org",
         "bucket",
@@ -60,6 +66,7 @@ def latest_points(rows: DataFrame) -> DataFrame:
         *[f"w.{c}" for c in schemas.VALUE_COLUMNS],
         "w.written_at",
         "w.write_seq",
+        *tags,
     )
 
 

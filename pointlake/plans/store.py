@@ -4,13 +4,17 @@ catalog-style listings and time-series analytics."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pointlake.operators import machines as MA
 from pointlake.operators import series as SE
 from pointlake.operators import store as S
-from pointlake.sources import read_stored_points, sinks, table_path
+from pointlake.plans.ingest import ingest_points
+from pointlake.sources import read_messages, read_stored_points, sinks, table_path
 
 DEFAULT_ORG = "orion-metals"
 DEFAULT_BUCKET = "telemetry"
+POWER_FIELDS = {"watts": "double", "energy_wh": "decimal(20,0)", "phase": "bigint"}
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +149,38 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later export of the ingested bucket, with the tags that name a machine."""
+    stored = read_stored_points(spark, table_path(data_dir, "bucket_export"))
+    return S.store_rows(stored, site=S.tag_value("site"), device=S.tag_value("device"))
+
+
+def pivot_measurement(
+    spark: SparkSession, data_dir: str, org: str = DEFAULT_ORG, bucket: str = DEFAULT_BUCKET,
+    measurement: str = "power", fields: dict[str, str] | None = None,
+) -> DataFrame:
+    """A measurement as a wide table with a column per field, for reports and model training."""
+    chosen = (F.col("org") == org) & (F.col("bucket") == bucket) & (F.col("measurement") == measurement)
+    return MA.pivot_measurement(_exported(spark, data_dir).where(chosen), fields or POWER_FIELDS)
+
+
+def fault_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every machine fault with the machine's last temperature before it."""
+    return MA.fault_context(S.latest_points(_exported(spark, data_dir), "site", "device"))
+
+
+def state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each boolean state was true and false on each day."""
+    return MA.state_durations(_current(spark, data_dir))
+
+
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested points that the bucket's export lacks or holds with another value, per series and day."""
+    ingested = ingest_points(read_messages(spark, table_path(data_dir, "mqtt_messages")), org=DEFAULT_ORG, bucket=DEFAULT_BUCKET)
+    same_bucket = (F.col("org") == DEFAULT_ORG) & (F.col("bucket") == DEFAULT_BUCKET)
+    return MA.store_reconciliation(ingested, _exported(spark, data_dir).where(same_bucket))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the raw tables (DuckDB dialect), with
 # no shared code: the tests run them against the Spark queries above.
@@ -272,3 +308,39 @@ WITH f AS (
 SELECT org, bucket, series_key, field, time_ns, value_double, (value_double - mean) / sd AS z
 FROM f WHERE n >= 10 AND sd > 0 AND abs((value_double - mean) / sd) > 3
 """
+_EXPORTED_SQL = CURRENT_POINTS_SQL.replace("stored_points", "bucket_export")
+_TAGS_SQL = f"""
+SELECT DISTINCT series_key, list_filter(tags, lambda t: t.key = 'site')[1].value AS site,
+       list_filter(tags, lambda t: t.key = 'device')[1].value AS device
+FROM (SELECT {_SERIES_KEY_SQL} AS series_key, tags FROM bucket_export)
+"""
+POWER_TABLE_SQL = f"""
+SELECT series_key, time_ns, site, device,
+       max(coalesce(value_double, value_long)) FILTER (WHERE field = 'watts') AS watts,
+       max(value_ulong) FILTER (WHERE field = 'energy_wh') AS energy_wh,
+       max(value_long) FILTER (WHERE field = 'phase') AS phase
+FROM ({_EXPORTED_SQL}) c JOIN ({_TAGS_SQL}) t USING (series_key)
+WHERE org = 'orion-metals' AND bucket = 'telemetry' AND measurement = 'power' GROUP BY ALL
+"""
+READINGS_BEFORE_FAULTS_SQL = f"""
+WITH c AS (SELECT * FROM ({_EXPORTED_SQL}) p JOIN ({_TAGS_SQL}) t USING (series_key) WHERE site IS NOT NULL AND device IS NOT NULL),
+r AS (SELECT org, bucket, site, device, time_ns AS reading_ns, arg_max(value_double, series_key) AS reading
+      FROM c WHERE measurement = 'temperature' AND field = 'value' AND value_type = 'float' AND value_double IS NOT NULL GROUP BY ALL),
+f AS (SELECT * FROM c WHERE measurement = 'machine_state' AND field = 'fault_code' AND value_type = 'integer' AND value_long <> 0)
+SELECT f.org, f.bucket, f.series_key, f.time_ns, f.value_long AS fault_code, reading_ns, reading, f.time_ns - reading_ns AS age_ns
+FROM f ASOF LEFT JOIN r ON f.org = r.org AND f.bucket = r.bucket AND f.site = r.site AND f.device = r.device AND f.time_ns >= r.reading_ns
+"""
+DAILY_STATE_TIMES_SQL = f"""
+WITH held AS (
+  SELECT *, lead(time_ns) OVER (PARTITION BY org, bucket, series_key, field ORDER BY time_ns) AS until_ns
+  FROM ({CURRENT_POINTS_SQL}) c WHERE value_type = 'boolean' AND value_bool IS NOT NULL
+), days AS (
+  SELECT *, unnest(range(time_ns // {_NS_PER_DAY}, until_ns // {_NS_PER_DAY} + 1)) AS d FROM held WHERE until_ns IS NOT NULL
+), parts AS (
+  SELECT *, least(until_ns, (d + 1) * {_NS_PER_DAY}) - greatest(time_ns, d * {_NS_PER_DAY}) AS ns FROM days
+)
+SELECT org, bucket, series_key, field, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+       CAST(sum(CASE WHEN value_bool THEN ns ELSE 0 END) AS BIGINT) AS true_ns,
+       CAST(sum(CASE WHEN value_bool THEN 0 ELSE ns END) AS BIGINT) AS false_ns
+FROM parts WHERE ns > 0 GROUP BY ALL
+"""
