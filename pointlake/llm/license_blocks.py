@@ -1,11 +1,14 @@
-"""License scan: phrases, and an exact set-similarity join of text lines with license templates.
-
-A line matches a template if it holds at least a given share of the template's
-distinct words. The join never compares every line with every template. All
-words get one global order, rarest first. A matching line must hold one of the
-template's few rarest words (prefix filter), enough template words at all
+"""License scan: phrases, and an exact set-similarity join of word windows with license templates.
+
+A text matches a template if some window of its words holds at least a given
+share of the template's distinct words. A window is half as long again as the
+template, so that comment marks or names may stand between the words; line ends
+do not matter. Texts are cut into overlapping blocks, so that every window lies
+whole in one of them. The join never compares every block with every template.
+All words get one global order, rarest first. A matching block must hold one of
+the template's few rarest words (prefix filter), enough template words at all
 (length filter), and enough of them after the place where the two first meet
-(positional filter). What remains is verified exactly.
+(positional filter). In what remains, every window is counted exactly.
 """
 
 from __future__ import annotations
@@ -81,10 +84,23 @@ def rarest_first(docs: DataFrame, templates: dict[str, str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
+def window_length(template: str) -> int:
+    """Words of a text among which a template's words must stand."""
+    return ceil(1.5 * len(template.split()))
+
+
+def overlapping_blocks(words: Column, step: int) -> Column:
+    """Blocks of ``2 * step`` words, one from every ``step``-th word on: each run of up to ``step`` words lies whole in one."""
+    # As a lambda's variable, the words are split once and not once a block.
+    return F.flatten(F.transform(F.array(words), lambda w: F.transform(
+        F.sequence(F.lit(1), F.size(w), F.lit(step)), lambda start: F.slice(w, start, 2 * step),
+    )))
+
+
 def matching_blocks(docs: DataFrame, order: list[str], templates: dict[str, str], threshold: float) -> DataFrame:
-    """``key, label, containment`` for each line and template that match.
+    """``key, label, containment`` for each block and template that match.
 
-    ``docs`` has ``key, text, words``. ``order`` ranks the template words, rarest first.
+    ``docs`` has ``key, spaced, words``. ``order`` ranks the template words, rarest first.
     """
     rank = {word: i for i, word in enumerate(order)}
     index, rare = [], set()
@@ -96,24 +112,31 @@ def matching_blocks(docs: DataFrame, order: list[str], templates: dict[str, str]
             index.append(F.struct(
                 F.lit(r).alias("rank"), F.lit(place).alias("template_place"), F.lit(label).alias("label"),
                 F.lit(need).alias("need"), F.array(*map(F.lit, ranks)).alias("template"),
+                F.array(*(F.lit(order[x]) for x in ranks)).alias("template_words"), F.lit(window_length(template)).alias("window"),
             ))
     # One row per rare word of a template: as small as the templates given.
     prefixes = F.broadcast(docs.sparkSession.range(1).select(F.inline(F.array(*index))))
-    words = F.split(F.translate(spaced_words(F.col("block")), UPPER, LOWER), " ")
     ranked = F.array_sort(F.transform(
-        F.array_intersect(words, F.array(*map(F.lit, order))),
+        F.array_intersect("block", F.array(*map(F.lit, order))),
         lambda word: F.array_position(F.array(*map(F.lit, order)), word).cast("int") - 1,
     ))
     likely = docs.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(rare)))))
-    blocks = likely.select("key", F.explode(F.split("text", "\n")).alias("block")).select("key", ranked.alias("ranks"))
+    words = F.split(F.trim(F.translate("spaced", UPPER, LOWER)), " ")
+    longest = max(map(window_length, templates.values()))
+    blocks = likely.select("key", F.explode(overlapping_blocks(words, longest)).alias("block"))
+    blocks = blocks.where(F.arrays_overlap("block", F.array(*map(F.lit, sorted(rare))))).select("key", "block", ranked.alias("ranks"))
     shortest = min(ceil(threshold * len(set(t.split())) - 1e-9) for t in templates.values())
-    spread = blocks.where(F.size("ranks") >= shortest).select("key", "ranks", F.posexplode("ranks").alias("place", "rank"))
+    spread = blocks.where(F.size("ranks") >= shortest).select("key", "block", "ranks", F.posexplode("ranks").alias("place", "rank"))
     left = F.least(F.size("ranks") - F.col("place"), F.size("template") - F.col("template_place"))
     met = spread.join(prefixes, "rank").where(
         (F.size("ranks") >= F.col("need")) & (F.least("place", "template_place") + left >= F.col("need"))
     )
-    common = F.size(F.array_intersect("ranks", "template"))
-    return met.where(common >= F.col("need")).select("key", "label", (common / F.size("template")).alias("containment"))
+    common = F.array_intersect("ranks", "template")
+    # A block and a template may share several rare words; the rarest one stands for the pair.
+    pairs = met.where((F.size(common) >= F.col("need")) & (common[0] == F.col("rank")))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("block") - F.col("window") + 1))
+    held = F.array_max(F.transform(starts, lambda start: F.size(F.array_intersect(F.slice("block", start, F.col("window")), "template_words"))))
+    return pairs.where(held >= F.col("need")).select("key", "label", (held / F.size("template")).alias("containment"))
 
 
 def scan_licenses(
@@ -127,14 +150,14 @@ def scan_licenses(
     """One row per row of ``docs`` with the licenses that its whole text names or quotes.
 
     ``n_base, first_word, last_word, base_labels`` tell where the phrases stand;
-    ``labels`` adds the templates that a line matches, and ``score`` is the
+    ``labels`` adds the templates that a window of words matches, and ``score`` is the
     best share of a template found, 1 for a phrase. Null texts count as empty:
     no words, no labels, score 0. Equal rows get equal results.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     spaced = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest")).withColumn("spaced", spaced_words(F.col("text")))
     key = F.struct("id", "digest").alias("key")
-    worded = spaced.select(key, "text", F.split(F.lower("spaced"), " ").alias("words"))
+    worded = spaced.select(key, "spaced", F.split(F.lower("spaced"), " ").alias("words"))
     found = matching_blocks(worded, rarest_first(worded, templates), templates, threshold)
     quoted = found.groupBy("key").agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("containment"))
     based = spaced.select(key, (_spaces(F.col("spaced")) - 1).alias("n_words"), phrase_places(F.col("spaced"), phrases).alias("places"))

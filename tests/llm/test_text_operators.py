@@ -143,6 +143,48 @@ def test_licenses_match_plain_search_and_containment(spark, nothing):
     assert license_blocks.scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_are_found_however_they_are_wrapped(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:",
+        "mpl-2": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.",
+    }
+    labels, texts = [*notices], [*notices.values()]
+    for n in range(0, 75, 7):  # one very long line, the notice at different places of its blocks
+        labels.append("mit")
+        texts.append(f"{prose(n, 500 + n)} {notices['mit'].replace(chr(10), ' ')} {prose(n + 1, 500)}")
+    labels.append("")
+    texts.append(" ".join(f"{word} {prose(i, 40)}" for i, word in enumerate(license_blocks.TEMPLATES["gpl-3"].split())))
+    found = license_blocks.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == labels
+    assert [r["score"] for r in found] == [1.0 if label else 0.0 for label in labels]
+
+
+def test_license_windows_match_a_plain_count(spark):
+    rng = random.Random(8)
+    texts = []
+    for template in license_blocks.TEMPLATES.values():
+        for _ in range(25):
+            words = [w for w in template.split() if rng.random() < 0.93]
+            for _ in range(rng.randint(0, 25)):
+                words.insert(rng.randrange(len(words)), rng.choice(["x", "the", "of", "license"]))
+            texts.append(" ".join(["y"] * rng.randint(0, 80) + words + ["z"] * rng.randint(0, 80)))
+
+    def plain(text: str) -> tuple[str, float]:
+        words, shares = text.split(), {}
+        for label, template in license_blocks.TEMPLATES.items():
+            size, wanted = license_blocks.window_length(template), set(template.split())
+            share = max(len(wanted & set(words[i : i + size])) for i in range(len(words))) / len(wanted)
+            if share >= 0.8:
+                shares[label] = share
+        return ",".join(sorted(shares)), max(shares.values(), default=0.0)
+
+    found = license_blocks.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), phrases={"none": "no such phrase"})
+    expected = [plain(t) for t in texts]
+    assert [(r["labels"], r["score"]) for r in found.orderBy("doc_id").collect()] == expected
+    assert 20 < sum(bool(labels) for labels, _ in expected) < len(texts) - 20
+
+
 def test_shortages_go_to_siblings_first(spark, nothing):
     rows = [(i, "a" if i < 100 else "b", "x" if i < 10 or i >= 150 else "y", 10) for i in range(1000)]
     levels = {"top": {"a": 0.5, "b": 0.5}, "leaf": {"x": 0.5, "y": 0.5}}
