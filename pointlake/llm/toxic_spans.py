@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
@@ -36,9 +36,10 @@ class ChainField(NamedTuple):
 
 def sample_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """``text, toxic`` of at most ``per_class`` texts of each class. The ids are chosen first, so no text is shuffled."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).drop("place")
+    # With a limit, every partition passes on only its own first rows, however many texts a class has.
+    clean, toxic = (known.where(F.col("toxic").cast("int") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1))
+    chosen = clean.union(toxic)
     return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 

@@ -215,3 +215,14 @@ def test_toxic_spans_are_found_in_texts_not_learned(spark, nothing):
         assert (r["f"]["score"] > 0.7) == (r["doc_id"] % 4 == 0 and r["doc_id"] != 900)
         assert all(r["text"][s["start"] : s["end"]] in ("NASTYWORD", "you") for s in r["f"]["spans"])
     assert toxic_spans.fit(nothing, labels).lexicon == {}
+
+
+def test_training_texts_are_chosen_without_bringing_a_class_together(spark):
+    df = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = df.select("doc_id", F.when(F.col("doc_id") % 10 != 9, (F.col("doc_id") % 10 == 0).cast("int")).alias("toxic"))
+    sample = toxic_spans.sample_texts(df, labels.union(labels), per_class=50)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("TakeOrderedAndProject") == 2
+    ranked = [r["doc_id"] for r in df.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
+    clean, toxic = [i for i in ranked if i % 10 not in (0, 9)][:50], [i for i in ranked if i % 10 == 0][:50]
+    assert sorted(sample.collect()) == sorted([(f"text {i}", 0) for i in clean] + [(f"text {i}", 1) for i in toxic])
