@@ -3,9 +3,9 @@
 Vectors are divided among lists around centroids fitted on a bounded sample.
 A vector near the border of its list also joins the neighbouring lists, so that a
 query close to the border misses nothing. A query finds its nearest centroids
-through a graph held in memory and reads only the lists whose distance is
-within a ratio of the nearest one's: few in dense regions, more where all lists
-are about equally far. Long lists are searched in blocks of bounded size.
+through a graph held in memory and reads the lists whose distance is within a
+ratio of the nearest one's, and always a fixed number of the nearest: few in dense
+regions, more where all lists are about equally far. Long lists are searched in blocks of bounded size.
 
 The largest inner product becomes the smallest distance by one more dimension
 that brings all vectors to the same length.
@@ -82,32 +82,38 @@ def fit(vectors: DataFrame, list_length: int = 500, max_lists: int = 2048, max_s
     return ListIndex(centroids, np.hstack([near, far]), longest)
 
 
-def search_graph(index: ListIndex, query: np.ndarray, breadth: int) -> list[tuple[float, int]]:
-    """The nearest centroids found by a best-first walk that keeps ``breadth`` of them, nearest first."""
+def search_graph(index: ListIndex, query: np.ndarray, breadth: int, ratio: float) -> list[int]:
+    """The centroids within ``ratio`` of the nearest one's distance, and at least the ``breadth`` nearest.
+
+    A best-first walk finds them; it ends once it has passed both bounds.
+    """
     def away(ids: np.ndarray) -> list[float]:
         return np.sqrt(((index.centroids[ids] - query) ** 2).sum(axis=1)).tolist()
 
     start = np.unique(np.linspace(0, len(index.centroids) - 1, 8).astype(int))
-    seen = set(start.tolist())
-    open_ = list(zip(away(start), start.tolist()))
+    found = dict(zip(start.tolist(), away(start)))
+    open_ = [(d, i) for i, d in found.items()]
     heapq.heapify(open_)
-    kept = [(-d, i) for d, i in open_]
+    least = min(found.values())
+    kept = [-d for d in found.values()]  # the ``breadth`` smallest distances, largest first
     heapq.heapify(kept)
     while open_:
         d, i = heapq.heappop(open_)
-        if len(kept) >= breadth and d > -kept[0][0]:
+        # Some lists are reached only through farther ones, so the walk goes a little past the ratio.
+        if len(kept) >= breadth and d > max(-kept[0], 1.1 * ratio * least):
             break
-        fresh = np.array([j for j in dict.fromkeys(index.neighbours[i].tolist()) if j not in seen], int)
+        fresh = np.array([j for j in dict.fromkeys(index.neighbours[i].tolist()) if j not in found], int)
         if not len(fresh):
             continue
-        seen.update(fresh.tolist())
         for dj, j in zip(away(fresh), fresh.tolist()):
-            if len(kept) < breadth or dj < -kept[0][0]:
-                heapq.heappush(open_, (dj, j))
-                heapq.heappush(kept, (-dj, j))
-                if len(kept) > breadth:
-                    heapq.heappop(kept)
-    return sorted((-d, j) for d, j in kept)
+            found[j] = dj
+            least = min(least, dj)
+            heapq.heappush(open_, (dj, j))
+            heapq.heappush(kept, -dj)
+            if len(kept) > breadth:
+                heapq.heappop(kept)
+    nearest_first = sorted(found, key=found.get)
+    return [j for place, j in enumerate(nearest_first) if place < breadth or found[j] <= ratio * least + 1e-9]
 
 
 def nearest(
@@ -115,7 +121,7 @@ def nearest(
     queries: DataFrame,
     k: int = 20,
     border_ratio: float = 1.1,
-    search_ratio: float = 1.6,
+    search_ratio: float = 1.2,
     breadth: int = 48,
     block: int = 4000,
 ) -> DataFrame:
@@ -143,8 +149,8 @@ def nearest(
         out = []
         for query in np.array(rows.tolist(), float):
             # Only the direction of a query matters, so it gets the common length.
-            reached = search_graph(index, np.append(query * index.longest / np.linalg.norm(query), 0.0), breadth)
-            out.append(np.array([i for d, i in reached if d <= search_ratio * reached[0][0] + 1e-9], "int32"))
+            reached = search_graph(index, np.append(query * index.longest / np.linalg.norm(query), 0.0), breadth, search_ratio)
+            out.append(np.array(reached, "int32"))
         return pd.Series(out)
 
     placed = vectors.withColumn("list", F.explode(lists_of_vector("embedding")))

@@ -29,3 +29,19 @@ def test_recall_and_scores(spark):
 def test_no_usable_vector_gives_no_rows(spark):
     df = spark.createDataFrame([(20, None), (40, [0.0])], "vec_id long, embedding array<float>")
     assert posting_lists.nearest(df, df).count() == 0
+
+
+def test_a_query_reaches_every_list_within_the_ratio():
+    rng = np.random.default_rng(2)
+    centroids = rng.normal(size=(1200, 32))
+    away = posting_lists.distances(centroids, centroids)
+    near = np.hstack([np.argsort(away, axis=1)[:, 1:13], rng.integers(0, 1200, (1200, 4))])
+    index = posting_lists.ListIndex(centroids, near, 1.0)
+    wanted = reached = 0
+    for query in rng.normal(size=(40, 32)):
+        d = posting_lists.distances(query[None], centroids)[0]
+        within = set(np.flatnonzero(d <= 1.3 * d.min()).tolist())
+        found = posting_lists.search_graph(index, query, 48, 1.3)
+        assert len(found) >= 48
+        wanted, reached = wanted + len(within), reached + len(within.intersection(found))
+    assert wanted > 40 * 48 and reached >= 0.98 * wanted
