@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlake.llm import (
+    chosen_paths,
     compression_bands,
     covering_simhash,
     extendible_sharding,
@@ -60,6 +61,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share 85% of their five-word shingles, and whether a document is the first of its group."""
+    found = chosen_paths.near_duplicates(documents(spark, data_dir), width=5, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and compression measures of every document, and whether it is worth keeping."""
     return documents(spark, data_dir).select("doc_id", compression_bands.quality(F.col("text")).alias("q")).select("doc_id", "q.*")
