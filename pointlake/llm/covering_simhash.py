@@ -137,8 +137,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each component, the one with the smallest id stays."""
     firsts = near_duplicates(docs, id_col, text_col, width, radius).select(
-        F.xxhash64("component_id").alias("_id"), F.col("first_digest").alias("_digest")
+        F.xxhash64("component_id").alias("id"), F.col("first_digest").alias("digest")
     ).distinct()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    marked = docs.withColumns({"_id": F.xxhash64(id_col), "_digest": F.xxhash64(text)})
-    return marked.join(firsts, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select(*docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    marked = docs.select(row.alias("row"), F.xxhash64(id_col).alias("id"), F.xxhash64(text).alias("digest"))
+    return marked.join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

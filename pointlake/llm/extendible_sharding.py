@@ -57,20 +57,21 @@ def assign_shards(docs: DataFrame, n_bytes: Column, max_bytes: int, shard_col: s
     limit, the one case in which a shard is larger. Null sizes count as 0. A column
     named ``shard_col`` is replaced.
     """
-    columns = [c for c in docs.columns if c != shard_col]
-    rows = docs.select(*columns, F.coalesce(n_bytes.cast("long"), F.lit(0).cast("long")).alias("_bytes"), F.xxhash64(*(F.col(c) for c in columns)).alias("_h"))
-    sizes = checkpointed(rows.groupBy(F.col("_h").alias("h")).agg(F.sum("_bytes").alias("bytes")))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != shard_col]
+    size = F.coalesce(n_bytes.cast("long"), F.lit(0).cast("long"))
+    rows = docs.select(F.struct(*columns).alias("row"), size.alias("bytes"), F.xxhash64(*columns).alias("h"))
+    sizes = checkpointed(rows.groupBy("h").agg(F.sum("bytes").alias("bytes")))
     depth, entries = directory(sizes.where(F.col("bytes") <= max_bytes), max_bytes)
     entries = checkpointed(entries)
-    placed = rows.withColumn("_entry", _prefix("_h", depth))
-    heavy = sizes.where(F.col("bytes") > max_bytes).select(F.col("h").alias("_h"))
+    placed = rows.withColumn("entry", _prefix("h", depth))
+    heavy = sizes.where(F.col("bytes") > max_bytes).select("h")
     if heavy.isEmpty():
-        return placed.join(entries, placed["_entry"] == entries["entry"]).select(*columns, F.col("shard").alias(shard_col))
+        return placed.join(entries, "entry").select("row.*", F.col("shard").alias(shard_col))
     # Each input partition numbers its own copies, so that no task holds all of them.
-    own = Window.partitionBy("_h", "_part").orderBy("_bytes")
-    copies = rows.withColumn("_part", F.spark_partition_id()).join(heavy, "_h", "left_semi")
-    per_page = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("_bytes")))
+    own = Window.partitionBy("h", "part").orderBy("bytes")
+    copies = rows.withColumn("part", F.spark_partition_id()).join(heavy, "h", "left_semi")
+    per_page = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("bytes")))
     page = F.floor((F.row_number().over(own) - 1) / per_page)
-    paged = copies.select(*columns, F.concat_ws("-", F.lit("page"), F.hex("_h"), "_part", page).alias(shard_col))
-    rest = placed.join(heavy, "_h", "left_anti")
-    return rest.join(entries, rest["_entry"] == entries["entry"]).select(*columns, F.col("shard").alias(shard_col)).union(paged)
+    paged = copies.select("row", F.concat_ws("-", F.lit("page"), F.hex("h"), "part", page).alias("shard"))
+    rest = placed.join(heavy, "h", "left_anti").join(entries, "entry").select("row", "shard")
+    return rest.union(paged).select("row.*", F.col("shard").alias(shard_col))

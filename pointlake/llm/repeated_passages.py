@@ -1,13 +1,13 @@
 """Removal of passages that occur more than once, within a text or across texts.
 
-A byte goes if a string of ``LENGTH`` bytes covers it that starts anywhere else
+A byte goes if a string of a given length covers it that starts anywhere else
 too. In a sorted suffix array such strings would stand side by side. Here the
 suffixes are not all sorted: a content-chosen sample of them is brought
 together by the hashes of their first bytes, and the ends of their common
 extensions are found by subdivision, with hashes of any stretch taken from
 prefix sums of a polynomial in constant time.
 
-1. Every start of a ``LENGTH``-byte string is assigned to an anchor, the position
+1. Every start of such a string is assigned to an anchor, the position
    with the least hash among those the string determines. Equal strings have
    their anchor at the same place. Starts with the same anchor form a run.
 2. A run whose anchor stretch (contained in all its strings) is unique repeats
@@ -67,12 +67,12 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all strings of a text, with the least and greatest distance of their starts before them."""
-    n_starts = len(data) - LENGTH + 1
+    n_starts = len(data) - length + 1
     first = PrefixHashes(data, BASES[0], POWERS)
     places = np.arange(n_starts + RUN - 1)
-    hashes = first.of(places, places + LENGTH - RUN + 1)
+    hashes = first.of(places, places + length - RUN + 1)
     # The upper half of the hash decides, then the position: the leftmost of equals.
     anchors = (least_in_window(hashes >> np.uint64(32) << np.uint64(32) | places.astype(np.uint64), RUN) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     begin = np.flatnonzero(np.diff(anchors, prepend=-1))
@@ -84,7 +84,7 @@ def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def parts(data: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def parts(data: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width: int, length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Divide runs into parts of ``width`` starts, with the hashes of what all and what any of their strings hold.
 
     ``at`` is where the anchors stand in ``data``. Parts are aligned to the anchor, so equal
@@ -95,9 +95,9 @@ def parts(data: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width:
     own = np.repeat(np.arange(len(at)), count)
     j = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[own]
     at, low, high = at[own], np.maximum(low[own], j * width), np.minimum(high[own], j * width + width - 1)
-    core = PrefixHashes(data, BASES[0], POWERS).of(at - j * width, at - j * width - width + 1 + LENGTH)
-    extent = PrefixHashes(data, BASES[1], POWERS).of(at - high, at - low + LENGTH)
-    layout = mixed((j * width * LENGTH + (low - j * width)).astype(np.uint64) * np.uint64(LENGTH) + (high - j * width).astype(np.uint64))
+    core = PrefixHashes(data, BASES[0], POWERS).of(at - j * width, at - j * width - width + 1 + length)
+    extent = PrefixHashes(data, BASES[1], POWERS).of(at - high, at - low + length)
+    layout = mixed((j * width * length + (low - j * width)).astype(np.uint64) * np.uint64(length) + (high - j * width).astype(np.uint64))
     return own, {"low": low, "high": high, "core": core.view(np.int64), "extent": (extent ^ layout).view(np.int64)}
 
 
@@ -105,30 +105,33 @@ def _together(found: list[dict[str, np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame({name: np.concatenate([part[name] for part in found]) for name in found[0]})
 
 
-def text_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        waiting, rows = [], 0
-        for digest, n_bytes, data in zip(batch["digest"], batch["n_bytes"], batch["data"]):
-            anchor, low, high = runs(data)
-            own, found = parts(data, anchor, low, high, RUN)
-            size = len(own)
-            waiting.append({"digest": np.full(size, digest), "n_bytes": np.full(size, n_bytes), "anchor": anchor[own], **found})
-            rows += size
-            if rows > 50_000:
+def text_runs(length: int):
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            waiting, rows = [], 0
+            for digest, n_bytes, data in zip(batch["digest"], batch["n_bytes"], batch["data"]):
+                anchor, low, high = runs(data, length)
+                own, found = parts(data, anchor, low, high, RUN, length)
+                size = len(own)
+                waiting.append({"digest": np.full(size, digest), "n_bytes": np.full(size, n_bytes), "anchor": anchor[own], **found})
+                rows += size
+                if rows > 50_000:
+                    yield _together(waiting)
+                    waiting, rows = [], 0
+            if waiting:
                 yield _together(waiting)
-                waiting, rows = [], 0
-        if waiting:
-            yield _together(waiting)
+
+    return divide
 
 
-def smaller_parts(width: int):
+def smaller_parts(width: int, length: int):
     def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch.iloc[i : i + 2000] for i in range(0, len(batch), 2000)):
                 ends = np.cumsum([len(data) for data in rows["data"]])
                 begin = np.concatenate([[0], ends[:-1]])
                 anchor, low, high = (rows[c].to_numpy(np.int64) for c in ("anchor", "low", "high"))
-                own, found = parts(b"".join(rows["data"]), begin + anchor - rows["offset"].to_numpy(np.int64), low, high, width)
+                own, found = parts(b"".join(rows["data"]), begin + anchor - rows["offset"].to_numpy(np.int64), low, high, width, length)
                 yield pd.DataFrame({c: rows[c].to_numpy()[own] for c in ("digest", "n_bytes", "anchor")} | found)
 
     return divide
@@ -151,39 +154,51 @@ def judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     return whole, unsure
 
 
-def repeated_stretches(texts: DataFrame) -> DataFrame:
+def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     """``digest, n_bytes, cuts``: the byte ranges to remove from each text that repeats anything.
 
     ``texts`` has ``digest, n_bytes, data``, a row per text.
     """
-    long_texts = texts.where(F.col("n_bytes") >= LENGTH)
-    whole, ends = judged(long_texts.mapInPandas(text_runs, PARTS))
+    long_texts = texts.where(F.col("n_bytes") >= length)
+    whole, ends = judged(long_texts.mapInPandas(text_runs(length), PARTS))
     keys = ["digest", "n_bytes"]
     wanted = ends.groupBy(*keys).agg(F.collect_set(F.struct("anchor", "low", "high")).alias("runs"))
     once = long_texts.join(wanted, keys).select(*keys, "data", F.explode("runs").alias("r"))
     offset = F.col("r.anchor") - F.col("r.high")
     around = checkpointed(once.select(
-        *keys, "r.*", offset.alias("offset"), F.substring("data", offset + 1, F.col("r.high") - F.col("r.low") + LENGTH).alias("data")
+        *keys, "r.*", offset.alias("offset"), F.substring("data", offset + 1, F.col("r.high") - F.col("r.low") + length).alias("data")
     ))
-    whole_blocks, edges = judged(around.mapInPandas(smaller_parts(BLOCK), PARTS))
+    whole_blocks, edges = judged(around.mapInPandas(smaller_parts(BLOCK, length), PARTS))
     inner = edges.alias("e").join(around.alias("a"), [*keys, "anchor"]).select(
         *keys, "anchor", F.col("e.low"), F.col("e.high"), F.col("a.offset"), F.col("a.data")
-    ).where((F.col("anchor") - F.col("high") >= F.col("offset")) & (F.col("anchor") - F.col("low") + LENGTH <= F.col("offset") + F.length("data")))
-    starts = checkpointed(inner.mapInPandas(smaller_parts(1), PARTS).distinct())
+    ).where((F.col("anchor") - F.col("high") >= F.col("offset")) & (F.col("anchor") - F.col("low") + length <= F.col("offset") + F.length("data")))
+    starts = checkpointed(inner.mapInPandas(smaller_parts(1, length), PARTS).distinct())
     twice = starts.groupBy("core", "extent").agg(F.count("*").alias("n")).where("n > 1").select("core", "extent")
     single = starts.join(twice, ["core", "extent"]).select(*keys, "anchor", "low", "high")
-    cut = F.struct((F.col("anchor") - F.col("high")).alias("begin"), (F.col("anchor") - F.col("low") + LENGTH).alias("end"))
+    cut = F.struct((F.col("anchor") - F.col("high")).alias("begin"), (F.col("anchor") - F.col("low") + length).alias("end"))
     return whole.union(whole_blocks).union(single).groupBy(*keys).agg(F.collect_set(cut).alias("cuts"))
 
 
-def without_cuts(data: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+def whole_characters(text: bytes, begin: int, end: int) -> tuple[int, int]:
+    """The stretch with the UTF-8 characters that its ends divide."""
+    while begin and begin < len(text) and text[begin] >> 6 == 2:
+        begin -= 1
+    while end < len(text) and text[end] >> 6 == 2:
+        end += 1
+    return begin, end
+
+
+def without_cuts(data: pd.Series, cuts: pd.Series, characters: bool = False) -> pd.DataFrame:
     out = []
     for text, ranges in zip(data, cuts):
         if ranges is None or not len(ranges):
             out.append((text, 0, 0))
             continue
         pieces, end, removed, spans = [], 0, 0, 0
-        for begin, stop in sorted((r["begin"], r["end"]) for r in ranges):
+        stretches = [(r["begin"], r["end"]) for r in ranges]
+        if characters:
+            stretches = [whole_characters(text, *stretch) for stretch in stretches]
+        for begin, stop in sorted(stretches):
             if begin > end or not spans:
                 pieces.append(text[end:begin])
                 spans += 1
@@ -194,18 +209,25 @@ def without_cuts(data: pd.Series, cuts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, text: Column, result_col: str = "passages") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text: Column, result_col: str = "passages", length: int = LENGTH, characters: bool = False
+) -> DataFrame:
     """``docs`` with a struct ``kept, n_removed, n_spans`` for each whole text.
 
     ``kept`` holds the remaining bytes, ``n_spans`` counts the stretches
-    removed. All occurrences of a repeated string go, the first included, so texts of
-    at least ``LENGTH`` bytes that occur twice become empty. Null counts as an empty
-    text. A column named ``result_col`` is replaced.
+    removed. All occurrences of a repeated string of ``length`` bytes (more than 200) go, the first
+    included, so texts of that size that occur twice become empty. With ``characters``, a
+    character that a cut divides goes as a whole. Null counts as an empty text. A column named ``result_col`` is replaced.
     """
+    if length <= RUN:
+        raise ValueError(f"length must be more than {RUN}")
     data = F.coalesce(text, F.lit("")).cast("binary")
-    columns = [c for c in docs.columns if c != result_col]
-    marked = docs.select(*columns, data.alias("_data"), F.xxhash64(data).alias("digest_"), F.octet_length(data).alias("n_bytes_"))
-    cuts = repeated_stretches(marked.select(F.col("digest_").alias("digest"), F.col("n_bytes_").alias("n_bytes"), F.col("_data").alias("data")))
-    cut_out = F.pandas_udf(without_cuts, "kept binary, n_removed long, n_spans long")
-    joined = marked.join(cuts, (F.col("digest_") == F.col("digest")) & (F.col("n_bytes_") == F.col("n_bytes")), "left")
-    return joined.select(*(marked[c] for c in columns), cut_out("_data", "cuts").alias(result_col))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != result_col))
+    marked = docs.select(row.alias("row"), data.alias("data"), F.xxhash64(data).alias("digest"), F.octet_length(data).alias("n_bytes"))
+
+    def cut_texts(data: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+        return without_cuts(data, cuts, characters)
+
+    cut_out = F.pandas_udf(cut_texts, "kept binary, n_removed long, n_spans long")
+    joined = marked.join(repeated_stretches(marked.drop("row"), length), ["digest", "n_bytes"], "left")
+    return joined.select("row", cut_out("data", "cuts").alias("result")).select("row.*", F.col("result").alias(result_col))

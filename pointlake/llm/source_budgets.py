@@ -38,15 +38,23 @@ def _share_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
     return rated.withColumn("budget", F.least("capacity", F.col("weight") * F.greatest(F.lit(0.0), F.max("rate").over(family)))).drop("rate")
 
 
+def _weight(name: str, weights: dict[str, float]) -> Column:
+    return reduce(lambda w, item: w.when(F.col(name) == item[0], float(item[1])), weights.items(), F.when(F.lit(False), 0.0)).otherwise(1.0)
+
+
 def leaf_budgets(leaves: DataFrame, levels: dict[str, dict[str, float]], budget: float, max_epochs: int) -> DataFrame:
-    """The tokens each leaf gives. ``leaves`` has a row per combination of the level columns, with its ``tokens``."""
+    """The tokens each leaf gives. ``leaves`` has a row per combination of the level columns, with its ``tokens``.
+
+    A leaf below any value of weight 0 gives nothing, and its texts are no reason to keep budget from others.
+    """
     names = list(levels)
+    for name, weights in levels.items():
+        leaves = leaves.where(_weight(name, weights) > 0)
     above = None
     for depth, (name, weights) in enumerate(levels.items()):
         parents = names[:depth]
         nodes = leaves.groupBy(*names[: depth + 1]).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
-        weight = reduce(lambda w, item: w.when(F.col(name) == item[0], float(item[1])), weights.items(), F.when(F.lit(False), 0.0)).otherwise(1.0)
-        nodes = nodes.withColumn("weight", weight).withColumn("node", F.col(name))
+        nodes = nodes.withColumn("weight", _weight(name, weights)).withColumn("node", F.col(name))
         if above is None:
             nodes = nodes.withColumn("parent_budget", F.lit(float(budget)))
         else:
@@ -64,17 +72,19 @@ def mix(
     seed: int = 0,
     order_by: tuple[str, ...] = ("doc_id",),
     epoch_col: str = "epoch",
+    computed: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` chosen for the mixture, once per epoch, with ``epoch_col`` from 0.
 
     ``levels`` maps columns, from the root down, to the weights of their
-    values; values not listed, null among them, weigh 1, and weight 0 leaves a value out. The
+    values; those in ``computed`` need not exist in ``docs`` and are not returned. Values not listed, null among them, weigh 1, and weight 0 leaves a value out. The
     budget is ``budget_share`` of all tokens. A leaf's last epoch stops at
     the text that crosses its budget, which is taken if at least half of it fits; rows equal
     in ``order_by`` are taken or left together. Rows without tokens cost nothing. An empty table gives no rows.
     """
     names = list(levels)
-    sized = checkpointed(docs.select(*names, F.xxhash64(*order_by).alias("_key"), F.coalesce(tokens.cast("long"), F.lit(0).cast("long")).alias("tokens")))
+    branch = [(computed or {}).get(name, F.col(name)).alias(name) for name in names]
+    sized = checkpointed(docs.select(*branch, F.xxhash64(*order_by).alias("_key"), F.coalesce(tokens.cast("long"), F.lit(0).cast("long")).alias("tokens")))
     leaves = checkpointed(sized.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     given = leaf_budgets(leaves, levels, budget_share * total, max_epochs)
@@ -102,10 +112,10 @@ def mix(
     )
     ends = checkpointed(_joined(plan, first_out, names, "left"))
 
-    columns = [c for c in docs.columns if c != epoch_col]
-    keyed = docs.select(*columns, F.xxhash64(*order_by).alias("_key"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != epoch_col))
+    keyed = docs.select(row.alias("row"), *branch, F.xxhash64(*order_by).alias("_key"))
     own = place(F.col("whole"), "_key")
     partly = (F.col("rest") > 0) & F.coalesce(own < F.col("stop"), own <= F.col("edge_end"), F.lit(True))
     epochs = F.col("whole") + F.when(partly, 1).otherwise(0)
-    chosen = _joined(keyed, ends, names).select(*columns, epochs.alias("_epochs")).where("_epochs > 0")
-    return chosen.select(*columns, F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias(epoch_col))
+    chosen = _joined(keyed, ends, names).select("row", epochs.alias("epochs")).where("epochs > 0")
+    return chosen.select("row", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)).alias("epoch")).select("row.*", F.col("epoch").alias(epoch_col))

@@ -117,6 +117,16 @@ def test_repeated_passages_match_a_plain_version(docs, nothing):
     assert repeated_passages.remove_repeats(nothing, F.col("text")).count() == 0
 
 
+def test_cuts_take_whole_characters_and_leave_original_ones(spark):
+    """Made-up texts: the shared passage ends inside a character of one of them, and another holds U+FFFD."""
+    passage = prose(11, 40)[:255]
+    texts = ["\ufffd start " + passage + "é end", "\ufffd other " + passage + "è end", passage[:200]]
+    rows = spark.createDataFrame([(t, "k") for t in texts], "text string, digest string")
+    left = repeated_passages.remove_repeats(rows, F.col("text"), "left", length=250, characters=True)
+    found = [(bytes(r["left"]["kept"]).decode(), r["digest"]) for r in left.orderBy(F.length("text").desc(), "text").collect()]
+    assert found == [("\ufffd other  end".replace("  ", " "), "k"), ("\ufffd start  end".replace("  ", " "), "k"), (passage[:200], "k")]
+
+
 def test_quality_keeps_prose_and_rejects_repetition(docs):
     found = {r["doc_id"]: r["q"] for r in docs.select("doc_id", compression_bands.quality(F.col("text")).alias("q")).collect()}
     assert found[5]["kept"] and found[9]["kept"]
@@ -226,3 +236,29 @@ def test_training_texts_are_chosen_without_bringing_a_class_together(spark):
     ranked = [r["doc_id"] for r in df.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
     clean, toxic = [i for i in ranked if i % 10 not in (0, 9)][:50], [i for i in ranked if i % 10 == 0][:50]
     assert sorted(sample.collect()) == sorted([(f"text {i}", 0) for i in clean] + [(f"text {i}", 1) for i in toxic])
+
+
+CLASHING = ["entry", "rest", "whole", "stop", "_key", "digest", "n_bytes", "cuts", "_data", "row", "id", "_id", "_digest", "h", "form", "a.b"]
+
+
+def test_extra_columns_pass_through_whatever_their_names(spark, texts):
+    rows = spark.createDataFrame([(i, t, "en", "s", *CLASHING) for i, t in enumerate(texts)], ["doc_id", "text", "lang", "source", *CLASHING])
+    results = [
+        extendible_sharding.assign_shards(rows, F.octet_length("text"), 6000),
+        source_budgets.mix(rows, F.length("text"), {"form": {}, "lang": {}}, 0.9, computed={"form": F.lit("one")}),
+        repeated_passages.remove_repeats(rows, F.col("text")),
+        covering_simhash.one_of_each(rows),
+    ]
+    for result in results:
+        kept = result.select(*(f"`{c}`" for c in CLASHING)).distinct().collect()
+        assert [tuple(r) for r in kept] == [tuple(CLASHING)]
+
+
+def test_budget_of_excluded_texts_reaches_the_others(spark):
+    """A node whose only other texts weigh nothing gives the rest of its share to its siblings."""
+    rows = spark.createDataFrame(
+        [(i, "en", "good") for i in range(10)] + [(i, "en", "bad") for i in range(10, 110)] + [(i, "de", "good") for i in range(110, 210)],
+        "doc_id long, lang string, source string",
+    )
+    chosen = source_budgets.mix(rows, F.lit(10), {"lang": {"en": 0.5, "de": 0.5}, "source": {"bad": 0}}, budget_share=0.4)
+    assert {(r.lang, r.source): r["count"] for r in chosen.groupBy("lang", "source").count().collect()} == {("en", "good"): 10, ("de", "good"): 74}
