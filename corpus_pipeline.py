@@ -16,34 +16,41 @@ from pointlake.llm import compression_bands, covering_simhash, forced_cuts, repe
 from pointlake.llm.queries import MIXTURE, documents, text_form, word_count
 from pointlake.session import fresh_dir
 
+PASSAGE_BYTES = 250
+
 
 def worthwhile(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible."""
-    judged = docs.withColumn("_quality", compression_bands.quality(F.col("text")))
-    return judged.where("_quality.kept").select(*docs.columns)
+    """Drop documents that are too short, repetitive or incompressible, null texts among them. Repeated rows are judged alike."""
+    return docs.where(compression_bands.quality(F.col("text"))["kept"])
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates; of repeated rows, one."""
     return covering_simhash.one_of_each(docs, width=3, radius=2)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts.
+    """Cut passages of 250 bytes or more, some fifty words, that occur more than once out of the texts.
 
-    A character that a cut divides goes as a whole. Documents of which nothing is left are dropped.
+    A character that a cut divides goes as a whole. Documents of which nothing is left are dropped;
+    null and empty texts stay as they are.
     """
-    left = repeated_passages.remove_repeats(docs, F.col("text"), "_left")
-    remaining = F.replace(F.make_valid_utf8(F.col("_left.kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("_left.n_removed") > 0, remaining).otherwise(F.col("text"))
-    cut = left.withColumn("text", text).where("_left.n_removed = 0 or text <> ''")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = repeated_passages.remove_repeats(docs, F.col("text"), "_left", length=PASSAGE_BYTES, characters=True)
+    shorter, text = F.col("_left.n_removed") > 0, F.col("_left.kept").cast("string")
+    cut = left.withColumns({
+        "text": F.when(shorter, text).otherwise(F.col("text")),
+        "n_chars": F.when(shorter, F.length(text).cast("long")).otherwise(F.col("n_chars")),
+    })
+    return cut.where("_left.n_removed = 0 or text <> ''").drop("_left")
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Choose documents so that forms, languages and sources have their target shares of the words."""
-    formed = docs.withColumn("form", text_form())
-    return source_budgets.mix(formed, word_count(), MIXTURE, budget_share=0.8).select(*docs.columns)
+    """Choose documents so that forms, languages and sources have their target shares of the words.
+
+    Null languages and sources are values like any other. Repeated rows are taken or left together.
+    """
+    chosen = source_budgets.mix(docs, word_count(), MIXTURE, budget_share=0.8, epoch_col="_epoch", computed={"form": text_form()})
+    return chosen.drop("_epoch")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
