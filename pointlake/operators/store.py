@@ -219,3 +219,25 @@ def approx_series_cardinality(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("org", "bucket", "measurement").agg(
         F.approx_count_distinct("series_key", rsd).cast("bigint").alias("n_series_est")
     )
+
+
+def daily_series_sketches(rows: DataFrame, precision: int = 14) -> DataFrame:
+    """``org, bucket, day, series``: one sketch of the active series per bucket and day (at most 16 KiB each)."""
+    return rows.groupBy("org", "bucket", "day").agg(F.hll_sketch_agg("series_key", precision).alias("series"))
+
+
+def sketch_rollups(sketches: DataFrame) -> DataFrame:
+    """How many distinct series were active on each day, and in the 7 and 30 days that end with it, from daily sketches.
+
+    A day's sketch is merged into the 30 ranges that hold the day; no point is read again.
+    """
+    ending = F.sequence("day", F.date_add("day", 29))
+    spread = sketches.select("org", "bucket", "day", "series", F.explode(ending).alias("until"))
+    reported = sketches.select("org", "bucket", F.col("day").alias("until"))
+
+    def estimate(days: int) -> Column:
+        within = F.when(F.col("day") > F.date_sub("until", days), F.col("series"))
+        return F.hll_sketch_estimate(F.hll_union_agg(within)).alias(f"est_{days}d")
+
+    merged = spread.join(reported, ["org", "bucket", "until"], "left_semi").groupBy("org", "bucket", "until").agg(*map(estimate, (1, 7, 30)))
+    return merged.withColumnRenamed("until", "day")

@@ -188,7 +188,7 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Escaping used in series keys: comma and space in measurements, and also '='
 # in tag keys and values, are preceded by a backslash.
 _ESCAPED_MEASUREMENT_SQL = r"regexp_replace(measurement, '([, ])', '\\\1', 'g')"
-_SERIES_KEY_SQL = (
+SERIES_KEY_SQL = (
     _ESCAPED_MEASUREMENT_SQL
     + r" || coalesce(array_to_string(list_transform(list_sort(tags), lambda t: ',' ||"
     + r" regexp_replace(t.key, '([, =])', '\\\1', 'g') || '=' ||"
@@ -200,7 +200,7 @@ _DAY_SQL = (
     f" // {_NS_PER_DAY} AS INTEGER))"
 )
 STORE_ROWS_SQL = f"""
-SELECT write_seq, org, bucket, measurement, {_SERIES_KEY_SQL} AS series_key, time_ns,
+SELECT write_seq, org, bucket, measurement, {SERIES_KEY_SQL} AS series_key, time_ns,
        {_DAY_SQL} AS day, field, value_type, value_double, value_long, value_ulong,
        value_bool, value_string, written_at
 FROM stored_points
@@ -312,7 +312,7 @@ _EXPORTED_SQL = CURRENT_POINTS_SQL.replace("stored_points", "bucket_export")
 _TAGS_SQL = f"""
 SELECT DISTINCT series_key, list_filter(tags, lambda t: t.key = 'site')[1].value AS site,
        list_filter(tags, lambda t: t.key = 'device')[1].value AS device
-FROM (SELECT {_SERIES_KEY_SQL} AS series_key, tags FROM bucket_export)
+FROM (SELECT {SERIES_KEY_SQL} AS series_key, tags FROM bucket_export)
 """
 POWER_TABLE_SQL = f"""
 SELECT series_key, time_ns, site, device,
