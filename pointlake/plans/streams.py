@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlake import schemas
+from pointlake.functions.timeutil import US_PER_DAY
+from pointlake.operators import deliveries
 from pointlake.sources import sinks, table_path
 from pointlake.streaming import jobs
 
@@ -52,3 +54,25 @@ def stream_points_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per measurement and minute after the stream has processed the log."""
     path = jobs.points_per_minute_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-minutes"))
     return jobs.read_points_per_minute(spark, path)
+
+
+def silent_devices(spark: SparkSession, data_dir: str, gap_us: int = US_PER_DAY) -> DataFrame:
+    """Topics that were silent for more than ``gap_us``, 24 hours by default, and when they were heard again."""
+    path = jobs.heard_topics_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-heard"), gap_us)
+    return deliveries.topic_silences(jobs.read_keyed(spark, path, jobs.HEARD_SPANS), gap_us)
+
+
+def redelivery_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redelivered message with its original, the delay, and the readings it stored again under a new time."""
+    path = jobs.deliveries_stream(spark, _source(data_dir), sinks.new_table_dir(spark, "stream-deliveries"))
+    return deliveries.redelivery_pairs(jobs.read_deliveries(spark, path))
+
+
+# The same result stated in SQL over the raw tables (DuckDB dialect).
+SILENCES_SQL = """
+WITH heard AS (
+  SELECT topic, received_at AS silent_since, lead(received_at) OVER (PARTITION BY topic ORDER BY received_at) AS resumed_at FROM mqtt_messages
+)
+SELECT * FROM heard
+WHERE coalesce(resumed_at, (SELECT max(received_at) FROM mqtt_messages)) - silent_since > INTERVAL 24 HOUR
+"""

@@ -118,16 +118,17 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return versions.read(spark, path, REJECT_ROWS, REJECT_PARTITIONS).select(*schemas.REJECT_COLUMNS)
 
 
-def remove_replaced_points(spark: SparkSession, path: str) -> None:
-    versions.remove_replaced(spark, path, POINT_ROWS, schemas.POINT_PARTITIONS)
+def rewrite_points(spark: SparkSession, path: str, fresh_path: str) -> None:
+    """Copy the current points to a fresh table folder, without the files of replaced partitions."""
+    versions.rewrite(spark, path, fresh_path, POINT_ROWS, schemas.POINT_PARTITIONS)
 
 
-def remove_replaced_store(spark: SparkSession, path: str) -> None:
-    versions.remove_replaced(spark, path, STORE_ROWS, schemas.POINT_PARTITIONS)
+def rewrite_store(spark: SparkSession, path: str, fresh_path: str) -> None:
+    versions.rewrite(spark, path, fresh_path, STORE_ROWS, schemas.POINT_PARTITIONS)
 
 
-def remove_replaced_rejects(spark: SparkSession, path: str) -> None:
-    versions.remove_replaced(spark, path, REJECT_ROWS, REJECT_PARTITIONS)
+def rewrite_rejects(spark: SparkSession, path: str, fresh_path: str) -> None:
+    versions.rewrite(spark, path, fresh_path, REJECT_ROWS, REJECT_PARTITIONS)
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -136,7 +137,7 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Used where a result feeds several later steps: it is computed once, and
     the later plans know its size.
     """
-    path = versions.made(fresh_dir(spark, name))
+    path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -144,9 +145,10 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``stage`` for the length of a ``with`` block; the copy is deleted after it."""
-    path = versions.made(fresh_dir(spark, name))
+    path = fresh_dir(spark, name)
     try:
         df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        versions.remove_folder(spark, path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

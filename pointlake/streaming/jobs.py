@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointlake import schemas
-from pointlake.functions.timeutil import US_PER_HOUR, US_PER_MINUTE, floor_to, ns_to_us, truncate_ts
+from pointlake.functions.timeutil import US_PER_DAY, US_PER_HOUR, US_PER_MINUTE, floor_to, ns_to_us, truncate_ts
+from pointlake.operators import deliveries
 from pointlake.operators import envelopes as E
 from pointlake.operators import messages as M
 from pointlake.operators import points as P
-from pointlake.sources import read_messages, sinks, versions
+from pointlake.sources import read_messages, sinks
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HDFS_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-# Writes after which a keyed table is merged.
-MERGE_EVERY = 16
+# Micro-batches that a keyed table keeps on their own before it merges them.
+RECENT = 16
+FILES_PER_FOLDER = 4
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -90,11 +92,12 @@ def ingest_stream(
         return M.filter_topic(_source(spark, source, max_files_per_trigger), pattern)
 
     points = P.extract_points(E.validated(matching(), ["topic", "received_at"]), org, bucket)
+    # A micro-batch adds at most FILES_PER_FOLDER files to a folder, which also spreads a hot one over as many tasks.
+    clustered = sinks.spread(sinks.in_folders(points.select(*schemas.POINT_COLUMNS)), schemas.POINT_PARTITIONS, FILES_PER_FOLDER, "msg_id")
     rejects = sinks.with_received_day(E.reject_messages(E.validated(matching(), ["topic", "received_at"])))
     receipts = M.receipt_log(matching())
     queries = [
-        _file_sink(sinks.in_folders(points.select(*schemas.POINT_COLUMNS)), paths["points"], f"{target}/_checkpoints/points",
-                   trigger, schemas.POINT_PARTITIONS),
+        _file_sink(clustered, paths["points"], f"{target}/_checkpoints/points", trigger, schemas.POINT_PARTITIONS),
         _file_sink(rejects, paths["rejects"], f"{target}/_checkpoints/rejects", trigger, sinks.REJECT_PARTITIONS),
         _file_sink(receipts, paths["receipts"], f"{target}/_checkpoints/receipts", trigger),
     ]
@@ -119,16 +122,18 @@ def dedupe_stream(
 
 
 class KeyedTable(NamedTuple):
-    """A table that holds, for every key, the row largest in ``order``."""
+    """A table that holds, for every key, the row largest in ``order``.
+
+    It is a Parquet folder with a fixed number of parts: one for each of the last ``RECENT`` micro-batches, and two
+    for everything before, which are merged in turn. Each part is replaced when its turn comes again. By then its
+    rows are in a merged part, so the other parts always hold the whole table: a write
+    that fails, or a reader that meets one, misses nothing.
+    """
 
     columns: str
     keys: list[str]
     order: list[str]
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.columns}, kind string")
-
 
 _VALUES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.VALUE_FIELDS)
 LATEST_VALUES = KeyedTable(
@@ -143,6 +148,11 @@ REJECT_COUNTS = KeyedTable(
     "topic string, window_start timestamp, reason string, n long, batch_id long", ["topic", "window_start", "reason"], ["batch_id"]
 )
 
+MINUTE_COUNTS = KeyedTable("measurement string, minute timestamp, n_points long, batch_id long", ["measurement", "minute"], ["batch_id"])
+HEARD_SPANS = KeyedTable(
+    "topic string, span long, first_heard timestamp, last_heard timestamp, batch_id long", ["topic", "span"], ["batch_id"]
+)
+
 
 def _last_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     others = [c for c in StructType.fromDDL(table.columns).names if c not in table.keys]
@@ -150,32 +160,34 @@ def _last_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return last.select(*table.keys, "w.*")
 
 
-def upsert_keyed(updates: DataFrame, path: str, table: KeyedTable) -> None:
-    """Add ``updates`` to the keyed table at ``path``.
+def upsert_keyed(updates: DataFrame, batch_id: int, path: str, table: KeyedTable) -> None:
+    """Add one micro-batch to the keyed table at ``path``; batches are numbered from 0 without gaps.
 
-    A batch is computed once and adds only its own rows; ``read_keyed`` picks
-    the last row of each key. Every ``MERGE_EVERY`` writes the table is merged
-    and the merged files are removed. The pick is a maximum, so a repeated
-    batch changes nothing.
+    A batch is computed once and adds only its own rows. Every ``RECENT`` batches all parts are merged into one.
+    The last row is a maximum, so a repeated batch changes nothing.
     """
     spark = updates.sparkSession
-    recent = _last_rows(updates, table).withColumn("kind", F.lit("recent"))
-    if versions.write(recent, path, ["kind"]) % MERGE_EVERY == 0:
-        merged = read_keyed(spark, path, table).withColumn("kind", F.lit("merged"))
-        versions.write(merged, path, ["kind"], replaced=spark.createDataFrame([("recent",), ("merged",)], "kind string"))
-        versions.remove_replaced(spark, path, table.schema, ["kind"])
+    _last_rows(updates, table).write.mode("overwrite").parquet(f"{path}/part=recent-{batch_id % RECENT}")
+    if batch_id % RECENT == RECENT - 1:
+        side = f"merged-{batch_id // RECENT % 2}"
+        others = _keyed_parts(spark, path, table).where(F.col("part") != side)
+        _last_rows(others, table).write.mode("overwrite").parquet(f"{path}/part={side}")
+
+
+def _keyed_parts(spark: SparkSession, path: str, table: KeyedTable) -> DataFrame:
+    return spark.read.schema(StructType.fromDDL(f"{table.columns}, part string")).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, table: KeyedTable) -> DataFrame:
     """The last row of every key."""
-    return _last_rows(versions.read(spark, path, table.schema, ["kind"]), table)
+    return _last_rows(_keyed_parts(spark, path, table), table)
 
 
 def _foreach_upsert(df: DataFrame, path: str, checkpoint: str, table: KeyedTable, output_mode: str, trigger: dict | None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         if "batch_id" in table.order:
             batch = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        upsert_keyed(batch, path, table)
+        upsert_keyed(batch, batch_id, path, table)
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, trigger).start()
@@ -284,29 +296,68 @@ def points_per_minute_stream(
 ) -> str:
     """Points per measurement and minute of their own time, kept current with every micro-batch.
 
-    Each micro-batch writes the counts of its points; points that arrive late
-    are corrections to minutes counted earlier, so none is lost however late it is
-    and whatever the clocks of other devices say. ``read_points_per_minute``
-    adds the counts up. A repeated micro-batch replaces its own counts.
+    Running counts, like ``topic_hourly_counts_stream``: points that arrive late raise the count of their minute, so
+    none is lost however late it is and whatever the clocks of other devices say.
     """
     target = target.rstrip("/")
     rows = M.filter_topic(_source(spark, source, max_files_per_trigger), pattern)
     points = P.extract_points(E.validated(rows, ["topic", "received_at"]), org, bucket)
-    minute = floor_to(ns_to_us(F.col("time_ns")), US_PER_MINUTE)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("measurement", F.timestamp_micros(minute).alias("minute")).agg(F.count(F.lit(1)).alias("n_points"))
-        counts.write.mode("overwrite").parquet(f"{target}/per_minute/batch={batch_id}")
-
-    writer = points.select("measurement", "time_ns").writeStream.foreachBatch(count)
-    q = _trigger(writer.option("checkpointLocation", f"{target}/_checkpoints/per_minute"), trigger).start()
+    minute = F.timestamp_micros(floor_to(ns_to_us(F.col("time_ns")), US_PER_MINUTE))
+    counts = points.groupBy("measurement", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n_points"))
+    q = _foreach_upsert(counts, f"{target}/per_minute", f"{target}/_checkpoints/per_minute", MINUTE_COUNTS, "update", trigger)
     _await([q], wait)
     return f"{target}/per_minute"
 
 
 def read_points_per_minute(spark: SparkSession, path: str) -> DataFrame:
-    """``measurement, minute, minute_end, n_points`` with all corrections so far."""
-    counts = spark.read.schema("measurement string, minute timestamp, n_points long, batch long").parquet(path)
-    return counts.groupBy("measurement", "minute").agg(F.sum("n_points").alias("n_points")).select(
+    """``measurement, minute, minute_end, n_points`` as of the last micro-batch."""
+    return read_keyed(spark, path, MINUTE_COUNTS).select(
         "measurement", "minute", (F.col("minute") + F.expr("interval 1 minute")).alias("minute_end"), "n_points"
     )
+
+
+def heard_topics_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    gap_us: int = US_PER_DAY,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+) -> str:
+    """Keep in ``target``/heard when each topic was heard, for ``deliveries.topic_silences``.
+
+    Alerts are read from this table with the same ``gap_us`` at any time, so a silence shows while it lasts. A late message
+    corrects the silences around it. Landed copies change no first or last time.
+    """
+    target = target.rstrip("/")
+    spans = deliveries.heard_spans(_source(spark, source, max_files_per_trigger).select("topic", "received_at"), gap_us)
+    q = _foreach_upsert(spans, f"{target}/heard", f"{target}/_checkpoints/heard", HEARD_SPANS, "update", trigger)
+    _await([q], wait)
+    return f"{target}/heard"
+
+
+def deliveries_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    pattern: str = "#",
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: bool = True,
+) -> str:
+    """Append a narrow row per landed message to ``target``/deliveries, for ``deliveries.redelivery_pairs``.
+
+    An original may land long after its redelivery, so pairs are made when they are read. A join of two streams
+    would have to keep all messages as state for that, and to return every earlier original of a redelivery.
+    """
+    target = target.rstrip("/")
+    facts = deliveries.delivery_facts(_source(spark, source, max_files_per_trigger), pattern)
+    q = _file_sink(facts, f"{target}/deliveries", f"{target}/_checkpoints/deliveries", trigger)
+    _await([q], wait)
+    return f"{target}/deliveries"
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    schema = "msg_id long, topic string, body string, received_at timestamp, dup boolean, n_restamped long"
+    return spark.read.schema(schema).parquet(path)

@@ -20,7 +20,7 @@ from pointlake.sources import read_stored_points, table_path
 from pointlake.streaming import jobs
 from tests import brute
 from tests.conftest import collect, read_table, same_rows
-from tests.test_messages import _point_rows, world  # noqa: F401
+from tests.test_messages import _point_rows, world
 
 KEY = ["org", "bucket", "series_key", "time_ns", "field"]
 

@@ -41,17 +41,34 @@ def test_a_stopped_replacement_leaves_the_table_and_a_retry_completes_it(spark,
 
     versions.write(new, path, ["part"], replaced=old_parts)
     assert _content(spark, path) == [("a b", 9), ("d", 4)]
-    n_files = _files(tmp_path / "t" / "rows" / "write=1")
-    versions.remove_replaced(spark, path, ROWS, ["part"])
-    assert n_files == 4 and _files(tmp_path / "t" / "rows" / "write=1") == 1
-    assert _content(spark, path) == [("a b", 9), ("d", 4)]
+    versions.rewrite(spark, path, str(tmp_path / "fresh"), ROWS, ["part"])
+    assert _content(spark, str(tmp_path / "fresh")) == [("a b", 9), ("d", 4)]
+    assert _files(tmp_path / "t") > _files(tmp_path / "fresh") == 2
+
+
+def _add(spark, path: str, batch: int) -> None:
+    jobs.upsert_keyed(spark.createDataFrame([(batch % 3, batch, batch), (7, -batch, batch)], "k long, n long, batch_id long"), batch, path, NUMBERS)
+
+
+NUMBERS = jobs.KeyedTable("k long, n long, batch_id long", ["k"], ["batch_id"])
 
 
 def test_keyed_tables_stay_small_over_many_batches(spark, tmp_path):
     path = str(tmp_path / "t")
-    table = jobs.KeyedTable("k long, n long, batch_id long", ["k"], ["batch_id"])
-    for batch in range(2 * jobs.MERGE_EVERY):
-        jobs.upsert_keyed(spark.createDataFrame([(batch % 3, batch, batch), (7, -batch, batch)], "k long, n long, batch_id long"), path, table)
-    last = {r.k: r.n for r in jobs.read_keyed(spark, path, table).collect()}
-    assert last == {0: 30, 1: 31, 2: 29, 7: -31}
-    assert _files(tmp_path / "t" / "rows") <= jobs.MERGE_EVERY
+    for batch in range(3 * jobs.RECENT + 2):
+        _add(spark, path, batch)
+        last = {r.k: r.n for r in jobs.read_keyed(spark, path, NUMBERS).collect()}
+        assert last == {7: -batch} | {b % 3: b for b in range(max(0, batch - 2), batch + 1)}
+    assert len(list((tmp_path / "t").iterdir())) == jobs.RECENT + 2
+
+
+def test_a_keyed_table_survives_a_stopped_merge(spark, tmp_path):
+    """The merged part that a stopped write left empty is made up; the others still hold every row."""
+    path = str(tmp_path / "t")
+    for batch in range(2 * jobs.RECENT):
+        _add(spark, path, batch)
+    before = set(jobs.read_keyed(spark, path, NUMBERS).collect())
+    spark.createDataFrame([], "k long, n long, batch_id long").write.mode("overwrite").parquet(f"{path}/part=merged-1")
+    assert set(jobs.read_keyed(spark, path, NUMBERS).collect()) == before
+    _add(spark, path, 2 * jobs.RECENT - 1)
+    assert set(jobs.read_keyed(spark, path, NUMBERS).collect()) == before
