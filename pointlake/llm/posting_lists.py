@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, with balanced posting lists.
 
 Vectors are divided among lists around centroids fitted on a bounded sample.
-A vector near the border of its list also joins the neighbouring lists, so that a
+A vector near the border of its list also joins the nearest neighbouring lists, so that a
 query close to the border misses nothing. A query finds its nearest centroids
 through a graph held in memory and reads the lists whose distance is within a
 ratio of the nearest one's, and always a fixed number of the nearest: few in dense
@@ -46,38 +46,52 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0.0))
 
 
+def nearest_centroids(points: np.ndarray, centroids: np.ndarray, n: int, penalty: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` centroids nearest to each point, after a penalty on each, and their distances, nearest first."""
+    ids, away = [], []
+    for start in range(0, len(points), 1024):
+        d = distances(points[start : start + 1024], centroids)
+        seeming = d + penalty
+        some = np.argpartition(seeming, n - 1, axis=1)[:, :n] if n < len(centroids) else np.tile(np.arange(len(centroids)), (len(d), 1))
+        some = np.take_along_axis(some, np.argsort(np.take_along_axis(seeming, some, 1), axis=1, kind="stable"), 1)
+        ids.append(some)
+        away.append(np.take_along_axis(d, some, 1))
+    return np.concatenate(ids), np.concatenate(away)
+
+
 def balanced_centroids(sample: np.ndarray, n_lists: int, rounds: int = 12, seed: int = 5) -> np.ndarray:
     """K-means in which a list that is too long seems farther away, so that lengths even out."""
     rng = np.random.default_rng(seed)
     centroids = sample[rng.choice(len(sample), n_lists, replace=False)].copy()
     penalty = np.zeros(n_lists)
     for _ in range(rounds):
-        away = distances(sample, centroids)
-        own = (away + penalty).argmin(axis=1)
+        own, away = (found[:, 0] for found in nearest_centroids(sample, centroids, 1, penalty))
         sizes = np.bincount(own, minlength=n_lists)
-        penalty += 0.05 * away.min(axis=1).mean() * (sizes * n_lists / len(sample) - 1).clip(-1, 2)
-        for i in np.flatnonzero(sizes):
-            centroids[i] = sample[own == i].mean(axis=0)
+        penalty += 0.05 * away.mean() * (sizes * n_lists / len(sample) - 1).clip(-1, 2)
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, own, sample)
+        centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
         for i in np.flatnonzero(sizes == 0):
             centroids[i] = sample[rng.integers(len(sample))]
     return centroids
 
 
-def fit(vectors: DataFrame, list_length: int = 500, max_lists: int = 2048, max_sample: int = 20_000) -> ListIndex | None:
+def fit(vectors: DataFrame, list_length: int = 500, max_lists: int = 8192, max_sample: int = 65_536) -> ListIndex | None:
     """An index for ``vec_id, embedding`` rows that are all usable; ``None`` if there are none.
 
-    The driver holds at most ``max_sample`` vectors and ``max_lists`` centroids.
+    The driver holds at most ``max_sample`` vectors, eight for each list, and ``max_lists`` centroids.
     """
     size, longest = vectors.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x.cast("double")))).first()
     if not size:
         return None
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("embedding").collect()
+    n_lists = int(np.clip(size // list_length, 1, max_lists))
+    wanted = min(max_sample, max(20_000, 8 * n_lists))
+    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").collect()
     longest = float(np.sqrt(longest)) * (1 + 1e-9)
     sample = lengthened(np.array([r[0] for r in chosen], float), longest)
-    n_lists = int(np.clip(size // list_length, 1, min(max_lists, len(sample))))
+    n_lists = min(n_lists, len(sample))
     centroids = balanced_centroids(sample, n_lists)
-    away = distances(centroids, centroids)
-    near = np.argsort(away, axis=1)[:, 1:13]
+    near = nearest_centroids(centroids, centroids, min(13, n_lists))[0][:, 1:]
     far = np.random.default_rng(3).integers(0, n_lists, (n_lists, 4))  # long links keep the graph in one piece
     return ListIndex(centroids, np.hstack([near, far]), longest)
 
@@ -120,9 +134,10 @@ def nearest(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
+    copies: int = 4,
     border_ratio: float = 1.1,
-    search_ratio: float = 1.2,
-    breadth: int = 48,
+    search_ratio: float = 1.12,
+    breadth: int = 16,
     block: int = 4000,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query.
@@ -130,7 +145,8 @@ def nearest(
     Both inputs have ``vec_id, embedding``. A query never finds its own id.
     Vectors that are null, zero or hold a null or non-finite component take no
     part. ``score`` is the inner product in double precision; ties go to the smaller
-    id. Rows repeated in ``vectors`` count once, and so do repeated queries. Recall depends on the ratios and ``breadth``.
+    id. Rows repeated in ``vectors`` count once, and so do repeated queries. A vector is in at most ``copies`` lists, so
+    the index grows in proportion to the table. Recall depends on ``copies``, the ratios and ``breadth``.
     """
     found = "query_id long, vec_id long, score double"
     vectors = vectors.select("vec_id", "embedding").where(usable(F.col("embedding")))
@@ -141,8 +157,9 @@ def nearest(
 
     @F.pandas_udf("array<int>")
     def lists_of_vector(rows: pd.Series) -> pd.Series:
-        away = distances(lengthened(np.array(rows.tolist(), float), index.longest), index.centroids)
-        return pd.Series([np.flatnonzero(d <= border_ratio * d.min() + 1e-9).astype("int32") for d in away])
+        points = lengthened(np.array(rows.tolist(), float), index.longest)
+        ids, away = nearest_centroids(points, index.centroids, min(copies, len(index.centroids)))
+        return pd.Series([i[d <= border_ratio * d[0] + 1e-9].astype("int32") for i, d in zip(ids, away)])
 
     @F.pandas_udf("array<int>")
     def lists_of_query(rows: pd.Series) -> pd.Series:
