@@ -70,6 +70,11 @@ def escape_name(name: Column) -> Column:
     return F.regexp_replace(name, r"([, =])", r"\\$1")
 
 
+def is_name(escaped: Column) -> Column:
+    """Whether an escaped tag or field key can be read back: not empty, on one line, no escape left open."""
+    return escaped.rlike(rf"\A{_NAME}\z") & ~F.contains(escaped, F.lit("\n"))
+
+
 def escape_string(value: Column) -> Column:
     return F.regexp_replace(value, r'(["\\])', r"\\$1")
 

@@ -40,7 +40,7 @@ def fault_context(current: DataFrame) -> DataFrame:
 
     ``current`` has the tags ``site`` and ``device``. Readings are looked up
     within a machine's day first; a day's earlier readings come from one summary
-    row per machine and day, so no task holds a machine's whole history.
+    row per machine and day, so no task holds a machine's whole history. ``age_ns`` is null beyond 64 bits.
     """
     of_machine = current.where(F.col("site").isNotNull() & F.col("device").isNotNull())
     fault = (F.col("measurement") == "machine_state") & (F.col("field") == "fault_code") & (F.col("value_type") == "integer") & (F.col("value_long") != 0)
@@ -58,7 +58,7 @@ def fault_context(current: DataFrame) -> DataFrame:
     found = in_day.where("fault_code is not null").join(carried, ["machine", "d"]).withColumn("r", F.coalesce("near", "earlier"))
     return found.select(
         "machine.org", "machine.bucket", "series_key", "time_ns", "fault_code", F.col("r.time_ns").alias("reading_ns"),
-        F.col("r.value_double").alias("reading"), (F.col("time_ns") - F.col("r.time_ns")).alias("age_ns"),
+        F.col("r.value_double").alias("reading"), F.try_subtract("time_ns", "r.time_ns").alias("age_ns"),
     )
 
 

@@ -143,7 +143,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current contents as line-protocol text, written as one text folder per org and bucket."""
-    lines = SE.export_line_protocol(_current(spark, data_dir))
+    lines = sinks.stage(spark, SE.export_line_protocol(_current(spark, data_dir)), "lines")
     path = sinks.new_table_dir(spark, "export")
     lines.select("org", "bucket", "line").write.partitionBy("org", "bucket").text(path)
     return lines

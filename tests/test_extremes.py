@@ -8,8 +8,9 @@ import json
 from pyspark.sql import functions as F
 
 from pointlake import schemas
+from pointlake.functions.lineproto import parse_line
 from pointlake.functions.timeutil import floor_div
-from pointlake.operators import series
+from pointlake.operators import machines, series, store
 from pointlake.plans import ingest
 from pointlake.sources import read_messages, sinks, table_path
 from pointlake.streaming import jobs
@@ -57,3 +58,31 @@ def test_minute_counts_of_a_split_log_hold_every_point(spark, data_dir, tmp_path
     path = jobs.points_per_minute_stream(spark, str(tmp_path / "log"), str(tmp_path / "out"), max_files_per_trigger=3)
     counted = jobs.read_points_per_minute(spark, path).agg(F.sum("n_points")).first()[0]
     assert counted == ingest.ingest_points(log).count()
+
+
+def test_differences_beyond_64_bits_are_null(spark):
+    ends = [-(2**63), 2**63 - 1]
+    schema = "org string, bucket string, measurement string, series_key string, time_ns long, field string, value_type string, value_double double, value_long long, site string, device string"
+    rows = [("o", "b", "temperature", "t", ends[0], "value", "float", 1.5, None, "s", "d"), ("o", "b", "temperature", "t", ends[1], "value", "float", 2.5, None, "s", "e"),
+            ("o", "b", "machine_state", "m", ends[1], "fault_code", "integer", None, 3, "s", "d")]
+    current = spark.createDataFrame(rows, schema)
+    assert [tuple(r)[4:] for r in series.series_gaps(current).collect()] == [(*ends, None)]
+    assert [tuple(r)[3:] for r in machines.fault_context(current).collect()] == [(ends[1], 3, ends[0], 1.5, None)]
+
+
+def test_only_lines_that_can_be_read_back_are_exported(spark):
+    odd = ["", "#note", "a b,c", "end\\", "two\nlines", "in\\side", "é"]
+    rows = [(i, m, [("k", "v")], "f") for i, m in enumerate(odd)]
+    rows += [(20 + i, "m", [("k", v)], "f") for i, v in enumerate(odd)] + [(40 + i, "m", [(k, "v")], "f") for i, k in enumerate(odd)]
+    rows += [(60 + i, "m", [], f) for i, f in enumerate(odd)] + [(80, "m", [("k", "a"), ("k", "b")], "f")]
+    stored = spark.createDataFrame(rows, "n int, measurement string, tags array<struct<key string, value string>>, field string").select(
+        F.lit(1).alias("write_seq"), F.lit("o").alias("org"), F.lit("b").alias("bucket"), "measurement", "tags", F.col("n").cast("long").alias("time_ns"), "field",
+        F.lit("float").alias("value_type"), F.lit(1.5).alias("value_double"), F.lit(None).cast("long").alias("value_long"), F.lit(None).cast("decimal(20,0)").alias("value_ulong"),
+        F.lit(None).cast("boolean").alias("value_bool"), F.lit(None).cast("string").alias("value_string"), F.current_timestamp().alias("written_at"),
+    )
+    lines = series.export_line_protocol(store.latest_points(store.store_rows(stored)))
+    parsed = lines.select("series_key", "time_ns", "line", parse_line(F.col("line")).alias("p")).collect()
+    assert all(r.p.status == "point" and (r.p.series_key, r.p.time_ns) == (r.series_key, r.time_ns) and "\n" not in r.line for r in parsed)
+    # Only an empty name, an open escape, a line end, a comment sign in front and a repeated tag have no spelling.
+    # (3: with a backslash at the measurement's end, the tag reads as part of the name, under the same series key.)
+    assert {r.time_ns for r in parsed} == {2, 3, 5, 6, 21, 22, 25, 26, 41, 42, 45, 46, 61, 62, 65, 66}
