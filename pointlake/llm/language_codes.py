@@ -56,6 +56,22 @@ def design_codewords(n_languages: int, seed: int = 7) -> np.ndarray:
     return max(draws, key=lambda c: (n_bits - (c @ c.T - 2 * n_bits * np.eye(n_languages)).max()) / 2)
 
 
+def sample_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``lang, text``: of each language the ``per_language`` distinct texts with the smallest hashes.
+
+    Hashes are spread evenly, so the number of distinct texts tells below which one they lie, with room to spare. Only
+    hashes below it are brought together, about twice as many as are wanted, however many texts a language has.
+    """
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    distinct = texts.select("lang", "h").distinct()
+    sizes = distinct.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.col("h") / F.lit(2.0**64) + 0.5
+    likely = distinct.join(sizes, "lang").where(share * F.col("n") <= 2 * per_language + 100)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = likely.select("lang", "h", place.alias("place")).where(F.col("place") <= per_language).select("lang", "h")
+    return texts.join(chosen, ["lang", "h"], "left_semi").dropDuplicates(["lang", "h"]).select("lang", "text")
+
+
 def fit(labelled: DataFrame, max_texts_per_language: int = 400, max_languages: int = 1000, steps: int = 120) -> LanguageCodes:
     """Fit the classifiers on ``text, lang`` rows of ``labelled``.
 
@@ -70,12 +86,7 @@ def fit(labelled: DataFrame, max_texts_per_language: int = 400, max_languages: i
         found = [np.unique(letter_grams(t), return_counts=True) for t in texts]
         return pd.DataFrame({"grams": [g.astype("int32") for g, _ in found], "counts": [c.astype("int32") for _, c in found]})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    chosen = (
-        labelled.where("lang is not null and text is not null").select("text", "lang")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_texts_per_language)
-        .select("lang", features("text").alias("f")).select("lang", "f.*").where(F.size("grams") > 0)
-    )
+    chosen = sample_texts(labelled, max_texts_per_language).select("lang", features("text").alias("f")).select("lang", "f.*").where(F.size("grams") > 0)
     rows = sorted(chosen.collect(), key=lambda r: (r["lang"], r["grams"], r["counts"]))
     languages = sorted({r["lang"] for r in rows})
     if len(languages) > max_languages:

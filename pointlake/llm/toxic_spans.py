@@ -6,7 +6,7 @@ that stand there far more often than chance allows are tagged toxic, all
 others harmless. The field learns from these how strongly each such word, and
 a toxic word beside it, speaks for the toxic tag. Forward and backward sums
 then give every word's probability; a text's score is the probability that
-at least one of its words is toxic.
+at least one of its telling words is toxic.
 """
 
 from __future__ import annotations
@@ -121,8 +121,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_words: in
     return ChainField(lexicon, emissions, transitions)
 
 
-def tag_words(field: ChainField, places: list[int], ids: list[int], n_words: int) -> np.ndarray:
-    """The toxic probability of the lexicon words at ``places``, in a chain of ``n_words`` words.
+def tag_words(field: ChainField, places: list[int], ids: list[int], n_words: int) -> tuple[np.ndarray, float]:
+    """The toxic probability of each lexicon word at ``places`` in a chain of ``n_words`` words, and that of any of them.
 
     Stretches of other words between them all act alike, so each is one power of
     the same 2 x 2 matrix.
@@ -151,7 +151,16 @@ def tag_words(field: ChainField, places: list[int], ids: list[int], n_words: int
         after.append(at)
         at = at * np.exp([0.0, field.emissions[ids[k]]])
     both = np.array(before) * np.array(after[::-1]) * np.exp(np.stack([np.zeros(len(ids)), field.emissions[ids]], axis=1))
-    return both[:, 1] / both.sum(axis=1)
+    # The share of the chain's sum in which all these words are harmless.
+    harmless, at = 1.0, start
+    for k, word in enumerate(ids):
+        if k:
+            at = at @ stretch(int(gaps[k])) @ step
+        at = at * np.exp([0.0, field.emissions[word]])
+        end = at * after[len(ids) - 1 - k]
+        harmless *= end[0] / end.sum()
+        at = np.array([1.0, 0.0])
+    return both[:, 1] / both.sum(axis=1), 1 - harmless
 
 
 def score(text: Column, field: ChainField, span_probability: float = 0.5) -> Column:
@@ -175,12 +184,12 @@ def score(text: Column, field: ChainField, span_probability: float = 0.5) -> Col
                 if not hits:
                     out.append((0.0, []))
                     continue
-                chance = tag_words(field, [i for i, _ in hits], [k for _, k in hits], len(words))
+                chance, any_toxic = tag_words(field, [i for i, _ in hits], [k for _, k in hits], len(words))
                 spans = [
                     {"start": words[i].start(), "end": words[i].end(), "probability": float(p)}
                     for (i, _), p in zip(hits, chance) if p >= span_probability
                 ]
-                out.append((float(1 - np.prod(1 - chance)), spans))
+                out.append((float(any_toxic), spans))
             yield pd.DataFrame(out, columns=["score", "spans"])
 
     return tag(F.coalesce(text, F.lit("")))

@@ -6,8 +6,11 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import collections
+import itertools
+import math
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -262,3 +265,30 @@ def test_budget_of_excluded_texts_reaches_the_others(spark):
     )
     chosen = source_budgets.mix(rows, F.lit(10), {"lang": {"en": 0.5, "de": 0.5}, "source": {"bad": 0}}, budget_share=0.4)
     assert {(r.lang, r.source): r["count"] for r in chosen.groupBy("lang", "source").count().collect()} == {("en", "good"): 10, ("de", "good"): 74}
+
+
+def test_chain_probabilities_equal_those_of_all_taggings():
+    rng = random.Random(8)
+    field = toxic_spans.ChainField({"a": 1, "b": 2}, np.array([-3.0, 1.2, 0.4]), np.array([[0.0, -1.0], [0.5, 0.8]]))
+    for _ in range(20):
+        words = [rng.choice([0, 0, 1, 2]) for _ in range(rng.randint(1, 9))]
+        places = [i for i, w in enumerate(words) if w]
+        if not places:
+            continue
+        weights = {}
+        for tags in itertools.product((0, 1), repeat=len(words)):
+            total = sum(field.emissions[w] for w, tag in zip(words, tags) if tag) + sum(field.transitions[a, b] for a, b in zip(tags, tags[1:]))
+            weights[tags] = math.exp(total)
+        whole = sum(weights.values())
+        each, any_toxic = toxic_spans.tag_words(field, places, [words[i] for i in places], len(words))
+        assert each == pytest.approx([sum(w for tags, w in weights.items() if tags[i]) / whole for i in places])
+        assert any_toxic == pytest.approx(sum(w for tags, w in weights.items() if any(tags[i] for i in places)) / whole)
+
+
+def test_language_sample_holds_the_smallest_hashes(spark):
+    rows = [(f"text {i}", "en" if i % 3 else "de") for i in range(3000)] + [("copy", "en")] * 900 + [("few", "fr"), (None, "fr"), ("x", None)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    ranked = df.where("text is not null and lang is not null").distinct().orderBy(F.xxhash64("text")).collect()
+    want = {(lang, r.text) for lang in ("en", "de", "fr") for r in [r for r in ranked if r.lang == lang][:50]}
+    found = [tuple(r) for r in language_codes.sample_texts(df, 50).collect()]
+    assert set(found) == want and len(found) == len(want) == 101
