@@ -58,8 +58,24 @@ def extract_points(analyzed: DataFrame, org: str | None, bucket: str | None, kee
     replay gives the same rows. Columns named in ``keep`` are carried along
     after the point columns.
     """
+    return typed_fields(accepted_lines(analyzed, "msg_id", "received_at", *keep), org, bucket, keep)
+
+
+def salvaged_points(analyzed: DataFrame, org: str, bucket: str) -> DataFrame:
+    """Point rows, with their message's ``reason``, of the good lines that ingestion drops with a rejected message.
+
+    These are the good lines beside a bad one, and those of good envelopes after the first failing one.
+    Envelopes that fail for their mode, data or items have no lines.
+    """
+    refused = F.filter("envs", lambda e, i: i >= F.col("n_kept"))
+    envs = analyzed.select("msg_id", "received_at", "reason", F.explode_outer(refused).alias("e")).where(F.col("e").isNotNull())
+    lines = envs.select("msg_id", "received_at", "reason", F.col("e.env_idx").cast("int").alias("env_idx"), F.posexplode("e.lines").alias("line_idx", "p"))
+    return typed_fields(lines.where(F.col("p.status") == "point").withColumn("line_idx", F.col("line_idx").cast("int")), org, bucket, ["reason"])
+
+
+def typed_fields(lines: DataFrame, org: str | None, bucket: str | None, keep: list[str] = ()) -> DataFrame:
+    """A row per distinct field of parsed lines ``p``, in the ``schemas.POINTS`` layout and with the columns ``keep``."""
     keep = list(keep)
-    lines = accepted_lines(analyzed, "msg_id", "received_at", *keep)
     fields = lines.select(
         *keep,
         "msg_id",

@@ -43,3 +43,30 @@ def test_late_lines_are_chosen_before_copies_are_dropped(spark, data_dir):
     plan = _plan(log.late_points(spark, data_dir))
     assert plan.count("parseJson") == 1
     assert plan.rindex("Aggregate") < plan.index("> 3600000000")
+
+
+def test_good_lines_of_rejected_messages_are_added_once(spark, tmp_path):
+    def message(i: int, envelopes: list) -> tuple:
+        return i, "t", bytearray(json.dumps(envelopes).encode()), START, 0, False, False
+
+    good, bad = {"mode": "line", "data": ["a v=1,w=2 5", "b v=1 5"]}, {"mode": "line", "data": ["c v=1 5", "no value", "# note"]}
+    log = spark.createDataFrame([
+        message(1, [good]), message(2, [good, bad, good]), message(2, [good, bad, good]), message(3, [{"mode": "x", "data": ["d v=1 5"]}, good, 7]), message(4, good),
+    ], schemas.MESSAGES)
+    path = str(tmp_path / "points")
+    sinks.write_points(ingest.ingest_points(log, org="o", bucket="b"), path)
+    want = {(2, 1, 0, "v", "bad_line"), (2, 2, 0, "v", "bad_line"), (2, 2, 0, "w", "bad_line"), (2, 2, 1, "v", "bad_line"),
+            (3, 1, 0, "v", "bad_mode"), (3, 1, 0, "w", "bad_mode"), (3, 1, 1, "v", "bad_mode")}
+    for _ in range(2):
+        found = ingest.salvage(spark, log, path, org="o", bucket="b").select("msg_id", "env_idx", "line_idx", "field", "reason").collect()
+        assert set(map(tuple, found)) == want and len(found) == len(want)
+        held = [tuple(r) for r in sinks.read_points(spark, path).select("msg_id", "env_idx", "line_idx", "field").collect()]
+        assert len(held) == len(set(held)) == 3 + 3 + len(want)
+
+
+def test_ingested_and_recovered_lines_are_all_good_lines(spark, data_dir):
+    key = ["msg_id", "env_idx", "line_idx"]
+    good = set(collect(log.parse_points(spark, data_dir).where("status = 'point'").select(*key)))
+    ingested, recovered = (set(collect(q(spark, data_dir).select(*key))) for q in (ingest.ingest_messages, ingest.salvage_rejects))
+    topics = {r.msg_id for r in log.read_messages(spark, data_dir).where("topic like '$%'").select("msg_id").collect()}
+    assert recovered and not ingested & recovered and ingested | recovered == {k for k in good if k[0] not in topics}
