@@ -136,7 +136,7 @@ def nearest(
     k: int = 20,
     copies: int = 4,
     border_ratio: float = 1.1,
-    search_ratio: float = 1.12,
+    search_ratio: float = 1.08,
     breadth: int = 16,
     block: int = 4000,
 ) -> DataFrame:
