@@ -119,3 +119,18 @@ def store_reconciliation(ingested: DataFrame, stored: DataFrame) -> DataFrame:
         F.count("*").alias("n_points"), F.count_if("missing").alias("n_missing"), F.count_if(~F.col("missing") & ~F.col("same")).alias("n_different")
     )
     return counts.where("n_missing + n_different > 0")
+
+
+def overwritten_points(points: DataFrame) -> DataFrame:
+    """Ingested values that a later write of the same series, time and field replaced by another one.
+
+    ``points`` have the ``topic`` of their message. Read them from a written table: they are used twice.
+    """
+    line = ["msg_id", "env_idx", "line_idx"]
+    value = F.struct("value_type", *VALUE_OF_TYPE.values())
+    writes = points.select("series_key", "time_ns", "field", value.alias("sent"), "topic", "received_at", *line)
+    last = F.max_by(F.struct("sent", "topic", *line), F.struct("received_at", *line))
+    several = writes.groupBy("series_key", "time_ns", "field").agg(last.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    both = writes.join(several, ["series_key", "time_ns", "field"]).withColumn("held", F.col("kept.sent"))
+    lost = both.where(~_same_value("sent", "held"))
+    return lost.select(*line, "field", "topic", "series_key", "time_ns", *[F.col(f"kept.{c}").alias(f"kept_{c}") for c in [*line, "topic"]])

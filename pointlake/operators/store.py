@@ -241,3 +241,27 @@ def sketch_rollups(sketches: DataFrame) -> DataFrame:
 
     merged = spread.join(reported, ["org", "bucket", "until"], "left_semi").groupBy("org", "bucket", "until").agg(*map(estimate, (1, 7, 30)))
     return merged.withColumnRenamed("until", "day")
+
+
+def costly_tags(stored: DataFrame) -> DataFrame:
+    """How many series each tag key is part of, and how many would be left without it.
+
+    A series that loses a key may become one that exists already, or the same as others that lose it.
+    """
+    group = ["org", "bucket", "measurement"]
+    tags = F.coalesce("tags", F.array())
+    series = stored.select(*group, series_key(F.col("measurement"), tags).alias("series_key"), tags.alias("tags")).groupBy(*group, "series_key").agg(
+        F.min("tags").alias("tags")
+    )
+    keys = F.array_distinct(F.transform("tags", lambda t: t["key"]))
+    tagged = series.select(*group, "series_key", "tags", F.explode(keys).alias("tag_key"))
+    rest = series_key(F.col("measurement"), F.filter("tags", lambda t: t["key"] != F.col("tag_key")))
+    value = F.get(F.filter("tags", lambda t: t["key"] == F.col("tag_key")), F.lit(0))["value"]
+    held = tagged.select(*group, "tag_key", rest.alias("rest"), value.alias("value"))
+    with_key = held.groupBy(*group, "tag_key").agg(F.count("*").alias("n_with_key"), F.countDistinct("value").alias("n_values"))
+    existing = series.select(*group, F.col("series_key").alias("rest"))
+    fresh = held.select(*group, "tag_key", "rest").distinct().join(existing, [*group, "rest"], "left_anti")
+    n_fresh = fresh.groupBy(*group, "tag_key").agg(F.count("*").alias("n_fresh"))
+    counted = with_key.join(series.groupBy(*group).agg(F.count("*").alias("n_series")), group).join(n_fresh, [*group, "tag_key"], "left")
+    left = F.col("n_series") - F.col("n_with_key") + F.coalesce("n_fresh", F.lit(0))
+    return counted.select(*group, "tag_key", "n_series", "n_with_key", "n_values", left.alias("n_series_without"))

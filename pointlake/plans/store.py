@@ -174,6 +174,11 @@ def state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return MA.state_durations(_current(spark, data_dir))
 
 
+def costly_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag keys that multiply the number of series, and how many series would be left without each."""
+    return S.costly_tags(read_stored_points(spark, table_path(data_dir, "bucket_export")))
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested points that the bucket's export lacks or holds with another value, per series and day."""
     ingested = ingest_points(read_messages(spark, table_path(data_dir, "mqtt_messages")), org=DEFAULT_ORG, bucket=DEFAULT_BUCKET)
@@ -330,6 +335,17 @@ f AS (SELECT * FROM c WHERE measurement = 'machine_state' AND field = 'fault_cod
 SELECT f.org, f.bucket, f.series_key, f.time_ns, f.value_long AS fault_code, reading_ns, reading, f.time_ns - reading_ns AS age_ns
 FROM f ASOF LEFT JOIN r ON f.org = r.org AND f.bucket = r.bucket AND f.site = r.site AND f.device = r.device AND f.time_ns >= r.reading_ns
 """
+SERIES_WITHOUT_TAG_SQL = f"""
+WITH series AS (SELECT DISTINCT org, bucket, measurement, {SERIES_KEY_SQL} AS series_key, list_sort(tags) AS tags FROM bucket_export),
+keys AS (SELECT DISTINCT org, bucket, measurement, t.key AS tag_key FROM (SELECT *, unnest(tags) AS t FROM series)),
+each AS (
+  SELECT s.*, k.tag_key, list_filter(tags, lambda t: t.key = k.tag_key) AS own, list_filter(tags, lambda t: t.key <> k.tag_key) AS rest
+  FROM series s JOIN keys k USING (org, bucket, measurement)
+)
+SELECT org, bucket, measurement, tag_key, count(*) AS n_series, count(*) FILTER (WHERE len(own) > 0) AS n_with_key,
+       count(DISTINCT own[1].value) AS n_values, count(DISTINCT rest) AS n_series_without
+FROM each GROUP BY ALL
+"""
 DAILY_STATE_TIMES_SQL = f"""
 WITH held AS (
   SELECT *, lead(time_ns) OVER (PARTITION BY org, bucket, series_key, field ORDER BY time_ns) AS until_ns

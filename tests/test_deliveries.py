@@ -9,7 +9,7 @@ from collections import Counter
 from pointlake import schemas
 from pointlake.functions.timeutil import US_PER_HOUR
 from pointlake.operators import deliveries
-from pointlake.plans import streams
+from pointlake.plans import ingest, streams
 from pointlake.session import fresh_dir
 from pointlake.streaming import jobs
 from tests.conftest import collect, read_table, same_rows
@@ -73,3 +73,15 @@ def test_a_silence_shows_while_it_lasts_and_late_messages_correct_it(spark, tmp_
     assert after([(3, "b", 60, False)]) == {("a", 0, None), ("b", 24, 60)}
     assert after([(4, "a", 100, False), (5, "b", 40, False)]) == {("a", 0, 100), ("b", 60, None)}
     assert after([(6, "a", 30, False), (6, "a", 30, False)]) == {("a", 0, 30), ("a", 30, 100), ("b", 60, None)}
+
+
+def test_overwritten_points(spark, world):
+    topics = {r["msg_id"]: r["topic"] for r in read_table(world["dir"], "mqtt_messages")}
+    writes = {}
+    for row in _point_rows(world):
+        writes.setdefault((row[3], row[4], row[6]), []).append(row)
+    want = []
+    for (series_key, time_ns, field), rows in writes.items():
+        kept = max(rows, key=lambda r: r[13:17])
+        want += [(*r[14:17], field, topics[r[14]], series_key, time_ns, *kept[14:17], topics[kept[14]]) for r in rows if r[7:13] != kept[7:13]]
+    same_rows(collect(ingest.overwritten_points(spark, world["dir"])), want)
