@@ -10,13 +10,16 @@ series is spread over many shuffle keys and partially aggregated map-side.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointlake import schemas
-from pointlake.functions.lineproto import series_key
+from pointlake.functions.lineproto import escape_measurement, series_key
 from pointlake.functions.timeutil import day_of_ns
 
 IDENTITY = ["org", "bucket", "series_key", "time_ns", "field"]
@@ -265,3 +268,28 @@ def costly_tags(stored: DataFrame) -> DataFrame:
     counted = with_key.join(series.groupBy(*group).agg(F.count("*").alias("n_series")), group).join(n_fresh, [*group, "tag_key"], "left")
     left = F.col("n_series") - F.col("n_with_key") + F.coalesce("n_fresh", F.lit(0))
     return counted.select(*group, "tag_key", "n_series", "n_with_key", "n_values", left.alias("n_series_without"))
+
+
+def bare_name(name: str) -> str:
+    """A name in lower case and without accents."""
+    return re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name)).lower()
+
+
+def unify_measurements(current: DataFrame) -> DataFrame:
+    """Current points with one spelling for measurements of a bucket that differ only in case or accents.
+
+    The spelling with the most points wins, then the first in code-point order. Points that meet
+    under it are written over each other as usual. Only distinct names are compared.
+    """
+
+    @F.pandas_udf("string")
+    def bare(names: pd.Series) -> pd.Series:
+        return names.map(bare_name)
+
+    group = ["org", "bucket", "measurement"]
+    names = current.groupBy(*group).agg(F.count("*").alias("n")).withColumn("bare", bare("measurement"))
+    alike = Window.partitionBy("org", "bucket", "bare")
+    chosen = names.select(*group, F.min_by("measurement", F.struct(-F.col("n"), "measurement")).over(alike).alias("unified"))
+    tags = F.substring("series_key", F.length(escape_measurement(F.col("measurement"))) + 1, F.length("series_key"))
+    renamed = current.join(chosen, group).withColumn("series_key", F.concat(escape_measurement(F.col("unified")), tags))
+    return latest_points(renamed.withColumn("measurement", F.col("unified")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointlake.functions.timeutil import day_of_ns
 from pointlake.operators import machines as MA
 from pointlake.operators import series as SE
 from pointlake.operators import store as S
@@ -179,6 +180,14 @@ def costly_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.costly_tags(read_stored_points(spark, table_path(data_dir, "bucket_export")))
 
 
+def unify_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current points in a new table in which no two measurements of a bucket differ only in case or accents."""
+    unified = S.unify_measurements(_current(spark, data_dir))
+    path = sinks.new_table_dir(spark, "unified")
+    sinks.write_store(unified.withColumn("day", day_of_ns(F.col("time_ns"))), path)
+    return sinks.read_store(spark, path).select(*unified.columns)
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested points that the bucket's export lacks or holds with another value, per series and day."""
     ingested = ingest_points(read_messages(spark, table_path(data_dir, "mqtt_messages")), org=DEFAULT_ORG, bucket=DEFAULT_BUCKET)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections import defaultdict
+import re
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pointlake.functions.timeutil import NS_PER_DAY, NS_PER_HOUR
 from pointlake.operators import faults, series, shifts, signals
 from pointlake.plans import machines
-from tests.conftest import collect
+from tests.conftest import collect, same_rows
 
 CURRENT = (
     "org string, bucket string, measurement string, series_key string, time_ns long, field string, value_type string, "
@@ -129,3 +131,27 @@ def test_estimated_series_are_near_the_exact_counts(spark, data_dir):
             assert abs(estimate - exact) <= max(1, exact * 0.05)
             close += abs(estimate - exact) <= max(1, exact * 0.025)
     assert close >= 0.95 * 3 * len(rows)
+
+
+def test_measurements_that_differ_in_case_or_accents_become_one(spark, data_dir):
+    from pointlake.plans import store
+
+    def bare(name: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", name) if not "\u0300" <= c <= "\u036f").lower()
+
+    current = collect(store.latest_points(spark, data_dir))
+    sizes = Counter(r[:3] for r in current)
+    spelling = {}
+    for (org, bucket, name), n in sorted(sizes.items(), key=lambda item: (-item[1], item[0][2])):
+        spelling.setdefault((org, bucket, bare(name)), name)
+    escaped = {name: re.sub("([, ])", r"\\\1", name) for _, _, name in sizes}
+    want = {}
+    for org, bucket, name, key, time_ns, field, *rest in current:
+        new = spelling[org, bucket, bare(name)]
+        row = (org, bucket, new, escaped[new] + key[len(escaped[name]):], time_ns, field, *rest)
+        point = row[:2] + row[3:6]
+        if point not in want or row[-2:] > want[point][-2:]:
+            want[point] = row
+    found = store.unify_measurements(spark, data_dir).select(*store.latest_points(spark, data_dir).columns)
+    same_rows(collect(found), list(want.values()))
+    assert len({(o, b, bare(m)) for o, b, m, *_ in want.values()}) == len({r[:3] for r in want.values()}) <= len(sizes)
