@@ -15,7 +15,9 @@ prefix sums of a polynomial in constant time.
 3. Only runs at the ends of common passages are left. They are divided into blocks, then
    into single starts, and each part is judged the same way.
 
-Two independent 64-bit hashes must agree before anything is removed.
+Polynomials modulo 2**64 have known collisions, so a match also needs equal
+XXH3 hashes of the bytes themselves before anything is removed. Long texts are
+searched in overlapping pieces, which bounds the memory this takes.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +35,8 @@ from pointlake.llm.staging import checkpointed
 
 LENGTH = 400
 RUN, BLOCK = 200, 20
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+PIECE_BYTES = 1 << 20
+BASE = 0x9E3779B97F4A7C15
 PARTS = "digest long, n_bytes int, anchor int, low int, high int, core long, extent long"
 
 
@@ -43,12 +48,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class PrefixHashes:
     """Hashes of any stretch of a byte string, from prefix sums modulo 2**64."""
 
-    def __init__(self, data: bytes, base: int, powers: dict[int, tuple[np.ndarray, np.ndarray]]):
+    powers = (np.ones(0, np.uint64), np.ones(0, np.uint64))
+
+    def __init__(self, data: bytes):
         size = len(data) + 1
-        if base not in powers or len(powers[base][0]) < size:
+        if len(self.powers[0]) < size:
             room = max(size, 1 << 16)
-            powers[base] = tuple(np.cumprod(np.full(room, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
-        up, self.down = powers[base]
+            PrefixHashes.powers = tuple(np.cumprod(np.full(room, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+        up, self.down = self.powers
         self.sums = np.zeros(size, np.uint64)
         np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * up[: size - 1], out=self.sums[1:])
 
@@ -67,12 +74,10 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all strings of a text, with the least and greatest distance of their starts before them."""
-    n_starts = len(data) - length + 1
-    first = PrefixHashes(data, BASES[0], POWERS)
+def runs(prefixes: PrefixHashes, n_starts: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of the first ``n_starts`` strings, with the least and greatest distance of their starts before them."""
     places = np.arange(n_starts + RUN - 1)
-    hashes = first.of(places, places + length - RUN + 1)
+    hashes = prefixes.of(places, places + length - RUN + 1)
     # The upper half of the hash decides, then the position: the leftmost of equals.
     anchors = (least_in_window(hashes >> np.uint64(32) << np.uint64(32) | places.astype(np.uint64), RUN) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     begin = np.flatnonzero(np.diff(anchors, prepend=-1))
@@ -81,10 +86,9 @@ def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return anchor, anchor - end, anchor - begin
 
 
-POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def parts(data: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width: int, length: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def parts(
+    data: bytes, prefixes: PrefixHashes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width: int, length: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Divide runs into parts of ``width`` starts, with the hashes of what all and what any of their strings hold.
 
     ``at`` is where the anchors stand in ``data``. Parts are aligned to the anchor, so equal
@@ -95,8 +99,9 @@ def parts(data: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray, width:
     own = np.repeat(np.arange(len(at)), count)
     j = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[own]
     at, low, high = at[own], np.maximum(low[own], j * width), np.minimum(high[own], j * width + width - 1)
-    core = PrefixHashes(data, BASES[0], POWERS).of(at - j * width, at - j * width - width + 1 + length)
-    extent = PrefixHashes(data, BASES[1], POWERS).of(at - high, at - low + length)
+    core = prefixes.of(at - j * width, at - j * width - width + 1 + length)
+    stretches = zip((at - high).tolist(), (at - low + length).tolist())
+    extent = np.fromiter((xxhash.xxh3_64_intdigest(data[begin:end]) for begin, end in stretches), np.uint64, len(at))
     layout = mixed((j * width * length + (low - j * width)).astype(np.uint64) * np.uint64(length) + (high - j * width).astype(np.uint64))
     return own, {"low": low, "high": high, "core": core.view(np.int64), "extent": (extent ^ layout).view(np.int64)}
 
@@ -105,19 +110,22 @@ def _together(found: list[dict[str, np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame({name: np.concatenate([part[name] for part in found]) for name in found[0]})
 
 
-def text_runs(length: int):
+def text_runs(length: int, piece_bytes: int):
     def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             waiting, rows = [], 0
             for digest, n_bytes, data in zip(batch["digest"], batch["n_bytes"], batch["data"]):
-                anchor, low, high = runs(data, length)
-                own, found = parts(data, anchor, low, high, RUN, length)
-                size = len(own)
-                waiting.append({"digest": np.full(size, digest), "n_bytes": np.full(size, n_bytes), "anchor": anchor[own], **found})
-                rows += size
-                if rows > 50_000:
-                    yield _together(waiting)
-                    waiting, rows = [], 0
+                for begin in range(0, n_bytes - length + 1, piece_bytes):
+                    piece = data[begin : begin + piece_bytes + length - 1]
+                    prefixes = PrefixHashes(piece)
+                    anchor, low, high = runs(prefixes, len(piece) - length + 1, length)
+                    own, found = parts(piece, prefixes, anchor, low, high, RUN, length)
+                    size = len(own)
+                    waiting.append({"digest": np.full(size, digest), "n_bytes": np.full(size, n_bytes), "anchor": begin + anchor[own], **found})
+                    rows += size
+                    if rows > 50_000:
+                        yield _together(waiting)
+                        waiting, rows = [], 0
             if waiting:
                 yield _together(waiting)
 
@@ -131,7 +139,9 @@ def smaller_parts(width: int, length: int):
                 ends = np.cumsum([len(data) for data in rows["data"]])
                 begin = np.concatenate([[0], ends[:-1]])
                 anchor, low, high = (rows[c].to_numpy(np.int64) for c in ("anchor", "low", "high"))
-                own, found = parts(b"".join(rows["data"]), begin + anchor - rows["offset"].to_numpy(np.int64), low, high, width, length)
+                data = b"".join(rows["data"])
+                at = begin + anchor - rows["offset"].to_numpy(np.int64)
+                own, found = parts(data, PrefixHashes(data), at, low, high, width, length)
                 yield pd.DataFrame({c: rows[c].to_numpy()[own] for c in ("digest", "n_bytes", "anchor")} | found)
 
     return divide
@@ -143,8 +153,10 @@ def judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     Among the latter is one part of each kind that repeats entirely, if another part
     shares its core: the strings in question may be its own.
     """
+    found = found.persist(StorageLevel.DISK_ONLY)  # read twice; a lost part is computed again
     cores = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     shared = checkpointed(found.join(cores, "core"))
+    found.unpersist()
     here = F.struct("digest", "n_bytes", "anchor", "high")
     kinds = shared.groupBy("core", "extent").agg(F.count("*").alias("n"), F.min(here).alias("one"))
     mixed_cores = kinds.groupBy("core").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1 and kinds > 1").select("core", F.lit(True).alias("open"))
@@ -154,13 +166,13 @@ def judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     return whole, unsure
 
 
-def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
+def repeated_stretches(texts: DataFrame, length: int, piece_bytes: int) -> DataFrame:
     """``digest, n_bytes, cuts``: the byte ranges to remove from each text that repeats anything.
 
     ``texts`` has ``digest, n_bytes, data``, a row per text.
     """
     long_texts = texts.where(F.col("n_bytes") >= length)
-    whole, ends = judged(long_texts.mapInPandas(text_runs(length), PARTS))
+    whole, ends = judged(long_texts.mapInPandas(text_runs(length, piece_bytes), PARTS))
     keys = ["digest", "n_bytes"]
     wanted = ends.groupBy(*keys).agg(F.collect_set(F.struct("anchor", "low", "high")).alias("runs"))
     once = long_texts.join(wanted, keys).select(*keys, "data", F.explode("runs").alias("r"))
@@ -210,24 +222,28 @@ def without_cuts(data: pd.Series, cuts: pd.Series, characters: bool = False) ->
 
 
 def remove_repeats(
-    docs: DataFrame, text: Column, result_col: str = "passages", length: int = LENGTH, characters: bool = False
+    docs: DataFrame, text: Column, result_col: str = "passages", length: int = LENGTH, characters: bool = False, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """``docs`` with a struct ``kept, n_removed, n_spans`` for each whole text.
 
     ``kept`` holds the remaining bytes, ``n_spans`` counts the stretches
     removed. All occurrences of a repeated string of ``length`` bytes (more than 200) go, the first
     included, so texts of that size that occur twice become empty. With ``characters``, a
-    character that a cut divides goes as a whole. Null counts as an empty text. A column named ``result_col`` is replaced.
+    character that a cut divides goes as a whole. Texts are searched in pieces of about
+    ``piece_bytes``, which do not change the result. Null counts as an empty text. A column named ``result_col`` is replaced.
     """
     if length <= RUN:
         raise ValueError(f"length must be more than {RUN}")
     data = F.coalesce(text, F.lit("")).cast("binary")
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != result_col))
-    marked = docs.select(row.alias("row"), data.alias("data"), F.xxhash64(data).alias("digest"), F.octet_length(data).alias("n_bytes"))
+    keys = [F.xxhash64(data).alias("digest"), F.octet_length(data).alias("n_bytes")]
+    stretches = repeated_stretches(docs.select(*keys, data.alias("data")), length, piece_bytes)
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *keys)
 
     def cut_texts(data: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         return without_cuts(data, cuts, characters)
 
     cut_out = F.pandas_udf(cut_texts, "kept binary, n_removed long, n_spans long")
-    joined = marked.join(repeated_stretches(marked.drop("row"), length), ["digest", "n_bytes"], "left")
-    return joined.select("row", cut_out("data", "cuts").alias("result")).select("row.*", F.col("result").alias(result_col))
+    cuts = max(docs.columns, key=len) + "_cuts"  # longer than any name there, so it clashes with none
+    joined = marked.join(stretches, ["digest", "n_bytes"], "left").select("row.*", F.col("cuts").alias(cuts))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != result_col]
+    return joined.select(*others, cut_out(data, F.col(f"`{cuts}`")).alias(result_col))

@@ -120,6 +120,26 @@ def test_repeated_passages_match_a_plain_version(docs, nothing):
     assert repeated_passages.remove_repeats(nothing, F.col("text")).count() == 0
 
 
+def test_pieces_of_long_texts_do_not_change_the_result(spark):
+    """Shared passages cross the ends of pieces, at different places in each text."""
+    shared = prose(31, 300)
+    texts = [prose(32, 400) + shared + prose(33, 300), prose(34, 111) + shared + prose(35, 500), shared[:900] + prose(36, 200)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    whole, pieces = (
+        {r.text: r.passages for r in repeated_passages.remove_repeats(rows, F.col("text"), piece_bytes=n).collect()} for n in (1 << 20, 700)
+    )
+    assert pieces == whole and all(shared[:900] not in r.kept.decode() and r.n_removed >= 900 for r in whole.values())
+
+
+def test_constructed_hash_collisions_are_told_apart():
+    """Thue-Morse strings collide under every polynomial modulo 2**64; the extents must differ all the same."""
+    one = bytes(97 + i.bit_count() % 2 for i in range(2048))
+    other = bytes(195 - b for b in one)
+    at, zero = np.array([0]), np.array([0])
+    found = [repeated_passages.parts(t, repeated_passages.PrefixHashes(t), at, zero, zero, 1, 2048)[1] for t in (one, other)]
+    assert found[0]["core"] == found[1]["core"] and found[0]["extent"] != found[1]["extent"]
+
+
 def test_cuts_take_whole_characters_and_leave_original_ones(spark):
     """Made-up texts: the shared passage ends inside a character of one of them, and another holds U+FFFD."""
     passage = prose(11, 40)[:255]
