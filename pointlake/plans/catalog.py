@@ -76,7 +76,7 @@ def subscription_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same results stated in SQL over the raw tables (DuckDB dialect), with
 # no shared code: the tests run them against the Spark queries above.
 
-_CATALOG_TARGETS_SQL = """
+CATALOG_TARGETS_SQL = """
 SELECT b.bucket_id, b.name AS bucket, b.org_id, o.name AS org, b.retention_seconds
 FROM buckets b LEFT JOIN organizations o ON o.org_id = b.org_id
 """
@@ -84,7 +84,7 @@ BUCKET_MEASUREMENTS_SQL = f"""
 SELECT t.bucket_id, t.bucket, t.org_id, t.org, t.retention_seconds,
        coalesce(list_sort(list(DISTINCT s.measurement) FILTER (WHERE s.measurement IS NOT NULL)), []) AS measurements,
        CAST(count(DISTINCT s.measurement) AS INTEGER) AS n_measurements
-FROM ({_CATALOG_TARGETS_SQL}) t
+FROM ({CATALOG_TARGETS_SQL}) t
 LEFT JOIN stored_points s ON s.org = t.org AND s.bucket = t.bucket
 GROUP BY t.bucket_id, t.bucket, t.org_id, t.org, t.retention_seconds
 """
@@ -92,13 +92,13 @@ UNCATALOGED_STORE_BUCKETS_SQL = f"""
 SELECT org, bucket, count(*) AS n_rows, count(DISTINCT series_key) AS n_series,
        min(time_ns) AS first_ns, max(time_ns) AS last_ns
 FROM ({STORE_ROWS_SQL}) r
-WHERE NOT EXISTS (SELECT 1 FROM ({_CATALOG_TARGETS_SQL}) t WHERE t.org = r.org AND t.bucket = r.bucket)
+WHERE NOT EXISTS (SELECT 1 FROM ({CATALOG_TARGETS_SQL}) t WHERE t.org = r.org AND t.bucket = r.bucket)
 GROUP BY org, bucket
 """
 EXPIRED_BY_RETENTION_SQL = f"""
 SELECT t.org, t.bucket, t.retention_seconds, count(*) AS n_rows,
        count(*) FILTER (WHERE s.time_ns < 1751328000000000000 - t.retention_seconds * 1000000000) AS n_expired
-FROM ({_CATALOG_TARGETS_SQL}) t JOIN stored_points s ON s.org = t.org AND s.bucket = t.bucket
+FROM ({CATALOG_TARGETS_SQL}) t JOIN stored_points s ON s.org = t.org AND s.bucket = t.bucket
 WHERE t.retention_seconds > 0
 GROUP BY t.org, t.bucket, t.retention_seconds
 """

@@ -105,6 +105,59 @@ def read_store(spark: SparkSession, path: str, measurement: str | None = None) -
     return _named(versions.read(spark, path, STORE_ROWS, schemas.POINT_PARTITIONS), schemas.STORE_COLUMNS, measurement)
 
 
+def _partition_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each partition of a store table with its current rows, files, their bytes, and the writes they come from."""
+    listed = versions.files(spark, path, STORE_ROWS, schemas.POINT_PARTITIONS, FULL_NAME.name).where("current")
+    return listed.groupBy(*schemas.POINT_PARTITIONS, FULL_NAME.name).agg(
+        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"), F.count_distinct("write").alias("n_writes")
+    )
+
+
+def compact_store(spark: SparkSession, path: str, file_bytes: int) -> DataFrame:
+    """Merge the files that several writes left in a partition, into files of about ``file_bytes``.
+
+    Returns each partition with its ``n_rows``, ``files_before`` and ``files_after``. Partitions that one write
+    filled, a compaction among them, stay as they are, so a second run rewrites nothing.
+    """
+    parts = schemas.POINT_PARTITIONS
+    with staged(spark, _partition_files(spark, path), "files") as before:
+        wanted = F.ceil(F.col("n_bytes") / file_bytes)
+        scattered = before.where((F.col("n_writes") > 1) & (F.col("n_files") > wanted)).select(*parts, wanted.alias("wanted"))
+        if not scattered.isEmpty():
+            rows = versions.read(spark, path, STORE_ROWS, parts).alias("t").join(scattered.alias("s"), versions.same_partition("t", "s", parts))
+            share = F.pmod(F.xxhash64("t.series_key", "t.time_ns"), F.col("s.wanted"))
+            merged = rows.repartition(*[F.col(f"t.{p}") for p in parts], share).select("t.*")
+            versions.write(merged, path, parts, scattered)
+        after = _partition_files(spark, path)
+        both = before.alias("b").join(after.alias("a"), versions.same_partition("b", "a", parts))
+        return stage(spark, both.select(
+            "b.org", "b.bucket", F.col(f"b.{FULL_NAME.name}").alias("measurement"), "b.day", "b.n_rows",
+            F.col("b.n_files").alias("files_before"), F.col("a.n_files").alias("files_after"),
+        ), "compaction")
+
+
+class OwnStore:
+    """A store table in a fresh folder, filled with ``rows`` in one write, or ``daily`` in one for each UTC day of ``written_at``.
+
+    The run made every file there itself, so it may also delete them. Other tables
+    keep the files of replaced partitions (see ``rewrite_store``).
+    """
+
+    def __init__(self, spark: SparkSession, rows: DataFrame, daily: bool = False):
+        self.spark, self.path = spark, fresh_dir(spark, "store")
+        number = F.unix_date(day_of_ts(F.col("written_at"))) + 1 if daily else F.lit(1)
+        out = in_folders(rows.select(*schemas.STORE_COLUMNS))
+        versions.write_first(out.repartition(number, *schemas.POINT_PARTITIONS), self.path, schemas.POINT_PARTITIONS, number)
+
+    def delete_replaced(self) -> None:
+        """Delete the partition folders that later writes replaced."""
+        old = versions.files(self.spark, self.path, STORE_ROWS, schemas.POINT_PARTITIONS).where("not current")
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for row in old.select(F.regexp_replace("file", "/[^/]*$", "").alias("folder")).distinct().collect():
+            folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.folder))
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def with_received_day(rejects: DataFrame) -> DataFrame:
     return rejects.select(*schemas.REJECT_COLUMNS, day_of_ts(F.col("received_at")).alias("received_day"))
 
