@@ -45,6 +45,11 @@ def test_shared_passages_go_and_other_text_stays(spark, docs):
     assert all(r.n_chars == len(r.text or "") and r.form == "own" for r in after.values())
 
 
+def test_texts_are_cut_once(spark, docs):
+    plan = pipeline.without_repeated_passages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_mixture_keeps_columns_and_takes_repeated_rows_together(spark, docs):
     kept = pipeline.mixed_to_targets(spark, docs, "")
     assert kept.columns == docs.columns and {r.form for r in kept.collect()} == {"own"}
