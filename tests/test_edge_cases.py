@@ -116,6 +116,31 @@ def test_line_rules(spark):
     _compare(spark, LINES)
 
 
+# Limits of what one expression can tell to be a point, sorting of tags, and repeated keys.
+MORE_LINES = [
+    "m,b=1,a=2 v=1", "m,a=1,a=2 v=1", "m,a=1,b=2,a=3 v=1", "m,a-=1,a=2 v=1", "m,a\0b=1,a=2 v=1", "m,a\\ b=1,a\\ b=2 v=1", "m,a\\,b=1,a=2 v=1",
+    "m," + ",".join(f"t{i}={i}" for i in range(12)) + " v=1", "m," + ",".join(f"t{i % 11}={i}" for i in range(12)) + " v=1",
+    "m v=1 8999999999999999999", "m v=1 9999999999999999999", "m v=1 0000000000000000000005", "m v=" + "9" * 400, "m v=1e400", "m v=1e-400", "m v=+1.5E+3",
+    "m v=00000000000000000000000001i", "m v=-0i", 'm v="a b 5"', 'm v="5" 5', "m v=1,w=2,v=3", 'm a\\=b=1,a\\=b="x,a=2"', "m v=1x", "m v=truex", "m v=1 ", " m v=1", " #m v=1", "#m v=1",
+]
+
+
+def test_points_read_from_their_text_equal_parsed_lines(spark):
+    rows = spark.createDataFrame([(i, s) for i, s in enumerate(LINES + MORE_LINES)], "i bigint, line string")
+    both = rows.select("i", "line", lineproto.parse_line(F.col("line")).alias("p"), lineproto.line_states(F.array("line"))[0]["status"].alias("status"))
+    states = both.collect()
+    assert [(r.line, r.status) for r in states] == [(r.line, r.p.status) for r in states]
+    parts = lineproto.point_parts(both.where("p.status = 'point'").localCheckpoint(), F.col("line"))
+    values = lineproto.typed_field(parts.select("i", "measurement", "series_key", "time_ns", F.posexplode("fields").alias("at", "f")), "f")
+    value = ["value_type", "value_double", "value_long", "value_ulong", "value_bool", "value_string"]
+    got = {(r.i, r.at): tuple(r[c] for c in ["measurement", "series_key", "time_ns", "field", *value]) for r in values.collect()}
+    want = {
+        (r.i, at): (r.p.measurement, r.p.series_key, r.p.time_ns, f.field, *(f[c] for c in value))
+        for r in states if r.p.status == "point" for at, f in enumerate(r.p.fields)
+    }
+    assert got == want
+
+
 names = st.text(alphabet=st.sampled_from(list("ab,= \\\"#ü1")), min_size=1, max_size=6)
 values = st.one_of(
     st.floats(allow_nan=False, allow_infinity=False).map(lambda x: ("float", x)),
