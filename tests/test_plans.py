@@ -6,6 +6,7 @@ from __future__ import annotations
 from pointlake.operators import messages as M
 from pointlake.plans import ingest, log, store
 from pointlake.sources import read_messages, table_path
+from pointlake.streaming import jobs
 
 
 def _plan(df) -> str:
@@ -62,3 +63,10 @@ def test_envelope_and_line_views_parse_each_payload_once(spark, data_dir):
                   log.join_lines, log.point_lag_by_topic):
         df = query(spark, data_dir)
         assert _plan(df).count("parseJson") <= 1, query.__name__
+
+
+def test_reject_counts_judge_each_message_once(spark, data_dir):
+    plan = _plan(jobs.reject_counts(read_messages(spark, table_path(data_dir, "mqtt_messages")), 300_000_000))
+    assert plan.count("parseJson") == 1
+    # The pattern that settles most lines stands once in each validation.
+    assert plan.count("(?![ #])") == 1
