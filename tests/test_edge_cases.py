@@ -122,9 +122,22 @@ MORE_LINES = [
     "m," + ",".join(f"t{i}={i}" for i in range(12)) + " v=1", "m," + ",".join(f"t{i % 11}={i}" for i in range(12)) + " v=1",
     "m v=1 8999999999999999999", "m v=1 9999999999999999999", "m v=1 0000000000000000000005", "m v=" + "9" * 400, "m v=1e400", "m v=1e-400", "m v=+1.5E+3",
     "m v=00000000000000000000000001i", "m v=-0i", 'm v="a b 5"', 'm v="5" 5', "m v=1,w=2,v=3", 'm a\\=b=1,a\\=b="x,a=2"', "m v=1x", "m v=truex", "m v=1 ", " m v=1", " #m v=1", "#m v=1",
+    "m,b=x\\ y,a=2 v=1", "m,a\\ b=1,a!=2 v=1", "m,a!=2,a\\ b=1,a=3 v=1", "m,b=x\\y,a=\\z v=1", 'm v="C:\\d\\ e",w=1 5', "m\\\\,b=1,a=2 v=1", "m v=a=b", 'm v="x",v="y z"',
+    "", "  ", "  # v=1", "m", "m,a=1", "v=1",
 ]
 
 
+def test_a_text_of_many_lines_is_judged_like_its_lines(spark):
+    lines = LINES + MORE_LINES
+    texts = [(f"{a}\n{b}", a, b) for a, b in zip(lines, lines[1:] + lines[:1])] + [(f"m v=1\n{a}\n{a}\n", "m v=1", a) for a in lines]
+    rows = spark.createDataFrame([t for t in texts if t[0].count("\n") in (1, 3)], "text string, a string, b string")
+    got = rows.select(
+        "text", lineproto.has_bad_line(F.col("text")).alias("bad"), lineproto.is_skipped(F.col("a")).alias("skipped"),
+        lineproto.parse_line(F.col("a"))["status"].alias("of_a"), lineproto.parse_line(F.col("b"))["status"].alias("of_b"),
+    ).collect()
+    assert [(r.text, r.bad, r.skipped) for r in got] == [(r.text, "bad" in (r.of_a, r.of_b), r.of_a == "skipped") for r in got]
+
+
 def test_points_read_from_their_text_equal_parsed_lines(spark):
     rows = spark.createDataFrame([(i, s) for i, s in enumerate(LINES + MORE_LINES)], "i bigint, line string")
     both = rows.select("i", "line", lineproto.parse_line(F.col("line")).alias("p"), lineproto.line_states(F.array("line"))[0]["status"].alias("status"))
