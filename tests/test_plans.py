@@ -21,6 +21,14 @@ def test_ingestion_parses_once_and_shuffles_once(spark, data_dir):
     assert len(exchanges) == 1 and "msg_id" in exchanges[0]
 
 
+def test_lines_are_shuffled_for_a_write_before_they_become_fields(spark, data_dir):
+    messages = read_messages(spark, table_path(data_dir, "mqtt_messages"))
+    plan = _plan(ingest.ingest_points(messages, by_day=True))
+    shuffles = [at for at, line in enumerate(plan.splitlines()) if "Exchange" in line]
+    fields = next(at for at, line in enumerate(plan.splitlines()) if "Generate explode(fields" in line)
+    assert len(shuffles) == 2 and fields < shuffles[0]
+
+
 def test_topic_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(log.filter_topic(spark, data_dir, "site/+/+/telemetry"))
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
