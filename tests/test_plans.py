@@ -3,6 +3,9 @@ ingestion, filters and column pruning at the scan."""
 
 from __future__ import annotations
 
+import pytest
+
+from pointlake.operators import envelopes
 from pointlake.operators import messages as M
 from pointlake.plans import ingest, log, store
 from pointlake.sources import read_messages, table_path
@@ -78,3 +81,21 @@ def test_reject_counts_judge_each_message_once(spark, data_dir):
     assert plan.count("parseJson") == 1
     # The pattern that settles most lines stands once in each validation.
     assert plan.count("(?![ #])") == 1
+
+
+@pytest.fixture
+def validations(monkeypatch) -> list:
+    """Grows by one with every validation of a log."""
+    calls, validated = [], envelopes.validated
+
+    def counted(*args, **kwargs):
+        calls.append(args)
+        return validated(*args, **kwargs)
+
+    monkeypatch.setattr(envelopes, "validated", counted)
+    return calls
+
+
+def test_ingestion_validates_the_log_once_for_all_outputs(spark, data_dir, tmp_path, validations):
+    ingest.ingest(read_messages(spark, table_path(data_dir, "mqtt_messages")), str(tmp_path))
+    assert len(validations) == 1
