@@ -99,3 +99,8 @@ def validations(monkeypatch) -> list:
 def test_ingestion_validates_the_log_once_for_all_outputs(spark, data_dir, tmp_path, validations):
     ingest.ingest(read_messages(spark, table_path(data_dir, "mqtt_messages")), str(tmp_path))
     assert len(validations) == 1
+
+
+def test_salvage_validates_the_log_once(spark, data_dir, validations):
+    ingest.salvage_rejects(spark, data_dir)
+    assert len(validations) == 1
