@@ -104,3 +104,8 @@ def test_ingestion_validates_the_log_once_for_all_outputs(spark, data_dir, tmp_p
 def test_salvage_validates_the_log_once(spark, data_dir, validations):
     ingest.salvage_rejects(spark, data_dir)
     assert len(validations) == 1
+
+
+def test_a_replay_validates_the_log_and_its_range_once_each(spark, data_dir, validations):
+    ingest.replay_time_range(spark, data_dir)
+    assert len(validations) == 2
